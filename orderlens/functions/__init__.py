@@ -2,6 +2,7 @@
 
 from orderlens.functions.numeric import (
     NUMBER_PATTERN,
+    exact_mean,
     money_sum,
     parse_number,
     parse_price,
@@ -20,6 +21,7 @@ from orderlens.functions.calendar import (
 
 __all__ = [
     "NUMBER_PATTERN",
+    "exact_mean",
     "money_sum",
     "parse_number",
     "parse_price",

@@ -66,3 +66,14 @@ def money_sum(c: Column | str, scale: int = 2) -> Column:
     exact and the same on every run and every cluster size.
     """
     return F.sum(_col(c).cast(f"decimal(18,{scale})")).cast("double")
+
+
+def exact_mean(c: Column | str, places: int, scale: int = 6) -> Column:
+    """Mean rounded to ``places`` decimals, halves to even, computed in decimals.
+
+    Values are taken at ``scale`` decimals (the shortest decimal form of each
+    double) and summed exactly, so a mean lying exactly on a half is rounded
+    to even instead of wherever double rounding happens to put it.
+    """
+    mean = F.avg(_col(c).cast(f"decimal(30,{scale})"))
+    return F.bround(mean, places).cast("double")

@@ -10,7 +10,10 @@ order statistics at ``p * (n - 1)``) with bounded per-task work:
 1. Count rows per ``(group, value)``.  The shuffle is keyed by the value as
    well, so a hot group is spread over all partitions, and map-side partial
    aggregation collapses repeats before anything moves.
-2. Build a histogram over monotone value buckets (16 per octave, by sign),
+2. If no group has more than ``leaf_rows`` distinct values, one weighted
+   ``percentile`` aggregate over these counts finishes the job, holding at
+   most ``leaf_rows`` values per group.  Otherwise build a histogram over
+   monotone value buckets (16 per octave, by sign),
    which has a few hundred rows per group, and locate the bucket holding
    each wanted rank with a running sum.
 3. While a located bucket still holds many distinct values, split its value
@@ -54,15 +57,30 @@ def _log_bucket(v: Column) -> Column:
 
 
 def _target_ranks(counts: DataFrame, keys: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Rows (keys, tid, rank): the 0-based ranks whose values each quantile needs."""
-    totals = counts.groupBy(*keys).agg(F.sum(_C).alias("_q_n"))
+    """Rows (keys, tid, rank): the 0-based ranks whose values each quantile needs.
+
+    Each target starts out located in its whole group: the range is the
+    group's smallest to largest value and ``_q_nd`` its distinct values.
+    """
+    totals = counts.groupBy(*keys).agg(
+        F.sum(_C).alias("_q_n"),
+        F.count(F.lit(1)).alias("_q_nd"),
+        F.min(_V).alias("_q_lo"),
+        F.max(_V).alias("_q_hi"),
+    )
     entries = []
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("_q_n") - 1)
         entries.append(F.struct(F.lit(2 * i).alias("tid"), F.floor(pos).alias("rank")))
         entries.append(F.struct(F.lit(2 * i + 1).alias("tid"), F.ceil(pos).alias("rank")))
-    return totals.select(*keys, "_q_n", F.explode(F.array(*entries)).alias("_t")).select(
-        *keys, "_q_n", F.col("_t.tid").alias(_TID), F.col("_t.rank").alias(_RANK)
+    return totals.select(*keys, "_q_n", "_q_nd", "_q_lo", "_q_hi", F.explode(F.array(*entries)).alias("_t")).select(
+        *keys,
+        "_q_n",
+        F.col("_t.tid").alias(_TID),
+        F.col("_t.rank").alias(_RANK),
+        "_q_lo",
+        "_q_hi",
+        "_q_nd",
     )
 
 
@@ -105,9 +123,12 @@ def _hist(df: DataFrame, part_cols: Sequence[str], bucket: Column) -> DataFrame:
     )
 
 
-def _with_targets(counts: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Value counts inside each target's current range, tagged with the target."""
-    n = targets.count()
+def _with_targets(counts: DataFrame, targets: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """Value counts inside each target's current range, tagged with the target.
+
+    ``n`` is the number of targets, known from an earlier aggregate; the
+    target table is broadcast only when it is that small.
+    """
     t = targets.select(*[F.col(k).alias(f"_t_{k}") for k in keys], *[c for c in targets.columns if c not in keys])
     if n <= BROADCAST_TARGET_ROWS:
         t = F.broadcast(t)
@@ -126,7 +147,7 @@ def exact_quantiles_from_counts(
     probs: Sequence[float],
     names: Sequence[str],
     *,
-    leaf_rows: int = 20_000,
+    leaf_rows: int = 100_000,
     fanout: int = 1024,
     max_refinements: int = 3,
 ) -> DataFrame:
@@ -139,7 +160,6 @@ def exact_quantiles_from_counts(
     keys = list(keys)
     if len(probs) != len(names):
         raise ValueError("one name per quantile is needed")
-    spark = counts.sparkSession
     user_keys = list(keys)
     if not keys:
         # One group over the whole table: give it a constant key so every
@@ -154,31 +174,48 @@ def exact_quantiles_from_counts(
     for k in keys:
         base = base.where(F.col(k).isNotNull())
     d = base.groupBy(*keys, _V).agg(F.sum(_C).alias(_C)).persist(StorageLevel.MEMORY_AND_DISK)
+    located = None
+    n_open = 0
     try:
-        targets = _target_ranks(d, keys, probs)
-        # Level 0: monotone log buckets over the whole value range of each group.
-        h0 = _hist(d, keys, _log_bucket(F.col(_V)))
-        located = _locate(h0, targets, keys, "_q_b").persist(StorageLevel.MEMORY_AND_DISK)
+        widest = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("nd")).agg(F.max("nd")).first()[0]
+        if widest is None or widest <= leaf_rows:
+            # Every group has few distinct values: one weighted percentile
+            # aggregate is exact and holds at most leaf_rows values per group.
+            arr = F.percentile(F.col(_V), [float(p) for p in probs], F.col(_C))
+            small = d.groupBy(*keys).agg(F.sum(_C).alias("n"), arr.alias("_qv"))
+            result = small.select(
+                *user_keys,
+                F.col("n").cast("bigint").alias("n"),
+                *[F.col("_qv")[i].alias(name) for i, name in enumerate(names)],
+            ).persist(StorageLevel.MEMORY_AND_DISK)
+            result.count()
+            return result
+        located = _target_ranks(d, keys, probs).persist(StorageLevel.MEMORY_AND_DISK)
         part = keys + [_TID]
-        for _ in range(max_refinements):
+        for level in range(max_refinements + 1):
             open_targets = located.where(F.col("_q_hi") > F.col("_q_lo"))
-            widest = open_targets.agg(F.max("_q_nd")).first()[0]
-            if widest is None or widest <= leaf_rows:
+            probe = open_targets.agg(
+                F.max("_q_nd").alias("widest"),
+                F.count(F.lit(1)).alias("open"),
+                F.count_if(F.col("_q_nd") > leaf_rows).alias("big"),
+            ).first()
+            n_open = probe["open"]
+            if probe["widest"] is None or probe["widest"] <= leaf_rows:
                 break
             big = open_targets.where(F.col("_q_nd") > leaf_rows)
-            cand = _with_targets(d, big, keys)
-            sub = F.least(
-                F.greatest(
-                    F.floor((F.col(_V) - F.col("_q_lo")) / (F.col("_q_hi") - F.col("_q_lo")) * F.lit(float(fanout))),
-                    F.lit(0),
-                ),
-                F.lit(fanout - 1),
-            )
-            h = _hist(cand, part, sub)
+            cand = _with_targets(d, big, keys, probe["big"])
+            if level == 0:
+                # Monotone log buckets suit any value range, however skewed.
+                bucket = _log_bucket(F.col(_V))
+            else:
+                width = F.col("_q_hi") - F.col("_q_lo")
+                sub = F.floor((F.col(_V) - F.col("_q_lo")) / width * F.lit(float(fanout)))
+                bucket = F.least(F.greatest(sub, F.lit(0)), F.lit(fanout - 1))
+            h = _hist(cand, part, bucket)
             refined = _locate(h, big.drop("_q_lo", "_q_hi", "_q_nd"), part, "_q_b")
             rest = located.join(big.select(*part), on=part, how="left_anti")
             nxt = rest.unionByName(refined).persist(StorageLevel.MEMORY_AND_DISK)
-            nxt.count()
+            n_open = nxt.count()
             located.unpersist()
             located = nxt
         # Final step: rank the distinct values of each located range.
@@ -186,7 +223,7 @@ def exact_quantiles_from_counts(
             *keys, "_q_n", _TID, F.col("_q_lo").alias(_V)
         )
         open_targets = located.where(F.col("_q_hi") > F.col("_q_lo"))
-        cand = _with_targets(d, open_targets, keys)
+        cand = _with_targets(d, open_targets, keys, n_open)
         w = Window.partitionBy(*part).orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ranked = cand.withColumn("_q_end", F.sum(_C).over(w))
         picked = ranked.where(
@@ -211,23 +248,18 @@ def exact_quantiles_from_counts(
             interp = (upper - pos) * lo_v + (pos - lower) * hi_v
             outs.append(F.when((upper == lower) | (lo_v == hi_v), lo_v).otherwise(interp).alias(name))
         result = wide.select(*user_keys, F.col("n").cast("bigint").alias("n"), *outs)
-        # The result is tiny; materialise it so the value counts can be
-        # released, cutting the lineage in the shared checkpoint folder.
-        if _has_checkpoint_dir(spark):
-            result = result.checkpoint(eager=True)
-        else:
-            result = result.persist(StorageLevel.MEMORY_AND_DISK)
-            result.count()
-        located.unpersist()
+        # The result is tiny (one row per group): keep it so the value
+        # counts can be released.  Lost blocks are recomputed from lineage,
+        # which is deterministic.
+        result = result.persist(StorageLevel.MEMORY_AND_DISK)
+        result.count()
     finally:
+        if located is not None:
+            located.unpersist()
         d.unpersist()
     return result
 
 
-def _has_checkpoint_dir(spark) -> bool:
-    return spark.sparkContext.getCheckpointDir() is not None
-
-
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
