@@ -147,7 +147,7 @@ def exact_quantiles_from_counts(
     probs: Sequence[float],
     names: Sequence[str],
     *,
-    leaf_rows: int = 100_000,
+    leaf_rows: int = 500_000,
     fanout: int = 1024,
     max_refinements: int = 3,
 ) -> DataFrame:

@@ -394,3 +394,40 @@ def approx_region_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_clean_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning_for(spark, base_dir, method="approx").clean
+
+
+# ------------------------------------------------------------ streaming
+
+
+def _feed_root(spark: SparkSession, base_dir: str, job: str) -> str:
+    return output_root(spark, base_dir, f"streams/{job}")
+
+
+def _feed_view(spark: SparkSession, base_dir: str, job: str, view: str) -> DataFrame:
+    from orderlens.streaming import feed as FS
+
+    root = _feed_root(spark, base_dir, job)
+    FS.run_feed_outputs(spark, table_path(base_dir, "order_feed"), root, {view: FS.FEED_VIEWS[view]})
+    return FS.read_feed_view(spark, root, view)
+
+
+def feed_dedupe_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming: one row per distinct feed record with its first delivery."""
+    from orderlens.streaming import feed as FS
+
+    return FS.run_feed_dedupe(spark, table_path(base_dir, "order_feed"), _feed_root(spark, base_dir, "dedupe"))
+
+
+def feed_clean_orders_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming: the clean orders of everything delivered on the feed so far."""
+    return _feed_view(spark, base_dir, "clean_orders", "clean_orders")
+
+
+def feed_product_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming: the product summary over the feed's clean orders."""
+    return _feed_view(spark, base_dir, "product_summary", "product_summary")
+
+
+def feed_hourly_revenue_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming: revenue per product in hourly windows of order time, late records included."""
+    return _feed_view(spark, base_dir, "hourly_revenue", "hourly_revenue")

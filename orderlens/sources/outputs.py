@@ -107,14 +107,19 @@ def read_committed(
     spark: SparkSession,
     root: str,
     part: str,
-    schema: T.StructType,
+    schema: T.StructType | None,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
     version: str | None = None,
 ) -> DataFrame:
-    """Read one part of the newest (or a given) committed version."""
+    """Read one part of the newest (or a given) committed version.
+
+    ``schema`` may be None only for formats that store one (Parquet).
+    """
     version = version or latest_version(spark, root)
-    reader = spark.read.format(fmt).schema(schema)
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load(part_path(root, version, part))

@@ -1,0 +1,23 @@
+"""Structured Streaming jobs over the order feed."""
+
+from orderlens.streaming.feed import (
+    FEED_VIEWS,
+    dedupe_updates,
+    hourly_revenue,
+    read_dedupe_table,
+    read_feed_stream,
+    read_feed_view,
+    run_feed_dedupe,
+    run_feed_outputs,
+)
+
+__all__ = [
+    "FEED_VIEWS",
+    "dedupe_updates",
+    "hourly_revenue",
+    "read_dedupe_table",
+    "read_feed_stream",
+    "read_feed_view",
+    "run_feed_dedupe",
+    "run_feed_outputs",
+]
