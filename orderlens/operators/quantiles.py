@@ -33,6 +33,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.lineage import cut_lineage
+
 # Rows of a rank-target table below which it is broadcast to the scan of the
 # value counts; above it the join shuffles (and adaptive execution splits a
 # skewed group).
@@ -214,7 +216,9 @@ def exact_quantiles_from_counts(
             h = _hist(cand, part, bucket)
             refined = _locate(h, big.drop("_q_lo", "_q_hi", "_q_nd"), part, "_q_b")
             rest = located.join(big.select(*part), on=part, how="left_anti")
-            nxt = rest.unionByName(refined).persist(StorageLevel.MEMORY_AND_DISK)
+            # The located targets are small; checkpointing them keeps the
+            # plan of the next level flat however many levels run.
+            nxt = cut_lineage(rest.unionByName(refined))
             n_open = nxt.count()
             located.unpersist()
             located = nxt

@@ -24,6 +24,7 @@ from orderlens.operators.summaries import (
     region_summary,
 )
 from orderlens.functions import round_half_even
+from orderlens.operators.lineage import cut_lineage
 from orderlens.sources.outputs import NoCommittedVersionError, latest_version, read_committed, write_versioned
 
 ORDERS_EXPORT_COLUMNS = (
@@ -153,7 +154,7 @@ def _deep_page(export: DataFrame, order, offset: int, limit: int) -> DataFrame:
     tagged = export.orderBy(*order).select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid")
     )
-    tagged = tagged.checkpoint(eager=True)
+    tagged = cut_lineage(tagged)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_mid").alias("_first"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_part", "_first", F.coalesce(F.sum("_rows").over(w), F.lit(0)).alias("_start"))

@@ -18,6 +18,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.cleaning import CleaningRun, run_cleaning
+from orderlens.operators.lineage import checkpoint_dir
 from orderlens.sources.orders import read_feed, read_orders
 
 _LOCK = threading.Lock()
@@ -26,18 +27,7 @@ _RUNS: dict[tuple, CleaningRun] = {}
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and outputs, set up if the session lacks one."""
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
-    if conf:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(conf)
-        return conf.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_orderlens_checkpoints"
-    sc.setCheckpointDir(base)
-    return base
+    return checkpoint_dir(spark)
 
 
 def dataset_tag(base_dir: str) -> str:
