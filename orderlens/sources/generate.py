@@ -104,7 +104,7 @@ def generate_orders(
         F.format_string("%.2f", price).alias("unit_price"),
         pick(DISCOUNTS, "discount").alias("discount"),
         pick(REGIONS, "region").alias("region"),
-        F.timestampadd("HOUR", i, F.lit(start).cast("timestamp_ntz")).alias("order_date"),
+        F.timestamp_add("HOUR", i, F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")).alias("order_date"),
     ).select(*REQUIRED_COLUMNS)
 
 
