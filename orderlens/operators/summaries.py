@@ -157,3 +157,23 @@ def overview(clean: DataFrame) -> DataFrame:
         "products",
         "regions",
     )
+
+
+def category_summary(clean: DataFrame) -> DataFrame:
+    """Per category: revenue, orders, flagged orders and the flagged share (4 places)."""
+    return (
+        clean.where(F.col("category").isNotNull())
+        .groupBy("category")
+        .agg(
+            money_sum("revenue").alias("total_revenue"),
+            F.count(F.lit(1)).alias("order_count"),
+            F.count_if(F.col("is_fraud")).cast("bigint").alias("fraud_count"),
+        )
+        .select(
+            "category",
+            round_half_even(F.col("total_revenue"), 2).alias("total_revenue"),
+            "order_count",
+            "fraud_count",
+            round_half_even(F.col("fraud_count") / F.col("order_count"), 4).alias("fraud_share"),
+        )
+    )

@@ -7,6 +7,8 @@ readers see), and returns the row counts of what it wrote.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -116,10 +118,18 @@ def end_to_end(spark: SparkSession, raw: DataFrame, coords: DataFrame, root: str
     """
     run, counts = cleaning_job(spark, raw, root, **kwargs)
     clean = run.clean
-    counts["inventory_priority"] = inventory_job(spark, clean, f"{root}/inventory_priority")
-    counts.update(chart_job(spark, clean, f"{root}/chart"))
-    counts.update(map_job(spark, clean, coords, f"{root}/map"))
-    counts["report"] = len(report_job(spark, clean, f"{root}/report"))
+    # The four writers only read the persisted clean rows: run them as
+    # concurrent jobs so their small stages share the executors.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        inventory = pool.submit(inventory_job, spark, clean, f"{root}/inventory_priority")
+        chart = pool.submit(chart_job, spark, clean, f"{root}/chart")
+        layers = pool.submit(map_job, spark, clean, coords, f"{root}/map")
+        report = pool.submit(report_job, spark, clean, f"{root}/report")
+        counts["inventory_priority"] = inventory.result()
+        counts.update(chart.result())
+        counts.update(layers.result())
+        counts["report"] = len(report.result())
+    run.unpersist()
     rows = [(name, int(counts[name])) for name in END_TO_END_OUTPUTS]
     schema = T.StructType([T.StructField("output", T.StringType()), T.StructField("row_count", T.LongType())])
     return spark.createDataFrame(rows, schema)

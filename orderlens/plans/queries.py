@@ -431,3 +431,16 @@ def feed_product_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame
 def feed_hourly_revenue_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming: revenue per product in hourly windows of order time, late records included."""
     return _feed_view(spark, base_dir, "hourly_revenue", "hourly_revenue")
+
+
+def category_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-category revenue, orders, flagged orders and flagged share."""
+    return S.category_summary(clean_for(spark, base_dir))
+
+
+def feed_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed records by arrival delay, with first deliveries and re-deliveries."""
+    from orderlens.sources.orders import read_feed
+    from orderlens.streaming import feed as FS
+
+    return FS.feed_lateness(read_feed(spark, table_path(base_dir, "order_feed")))

@@ -441,6 +441,30 @@ DASHBOARD_REPORT_EXPORT_SQL = over_clean(
     + " UNION ALL SELECT 'ai_insights', CAST(1 AS BIGINT)"
 )
 
+CATEGORY_SUMMARY_SQL = over_clean(f"""
+SELECT category, {r2(MONEY)} AS total_revenue, CAST(count(*) AS BIGINT) AS order_count,
+       CAST(count_if(is_fraud) AS BIGINT) AS fraud_count,
+       round_even(count_if(is_fraud) / count(*) * 10000.0, 0) / 10000.0 AS fraud_share
+FROM clean WHERE category IS NOT NULL GROUP BY category""")
+
+_DELAY = "date_diff('second', order_date, ingested_at)"
+_BUCKET = (
+    f"CASE WHEN {_DELAY} < 0 THEN 'before order time' WHEN {_DELAY} < 3600 THEN 'under 1 hour' "
+    f"WHEN {_DELAY} < 86400 THEN '1 to 24 hours' WHEN {_DELAY} < 864000 THEN '1 to 10 days' ELSE 'over 10 days' END"
+)
+FEED_LATENESS_SQL = f"""
+WITH rows_ AS (SELECT *, {_BUCKET} AS bucket FROM order_feed),
+firsts AS (SELECT arg_min(bucket, feed_offset) AS bucket FROM rows_
+           GROUP BY order_id, product, category, qty, unit_price, discount, region, order_date),
+r AS (SELECT bucket, count(*) AS records FROM rows_ GROUP BY bucket),
+f AS (SELECT bucket, count(*) AS n FROM firsts GROUP BY bucket)
+SELECT r.bucket AS delay_bucket,
+       CASE r.bucket WHEN 'before order time' THEN 0 WHEN 'under 1 hour' THEN 1 WHEN '1 to 24 hours' THEN 2
+                     WHEN '1 to 10 days' THEN 3 ELSE 4 END AS bucket_order,
+       CAST(r.records AS BIGINT) AS records, CAST(coalesce(f.n, 0) AS BIGINT) AS first_deliveries,
+       CAST(r.records - coalesce(f.n, 0) AS BIGINT) AS redeliveries
+FROM r LEFT JOIN f ON r.bucket = f.bucket"""
+
 ORACLE_SQL: dict[str, str] = {
     "clean_orders": CLEAN_ORDERS_SQL,
     "product_summary_export": PRODUCT_SUMMARY_SQL,
@@ -507,4 +531,6 @@ ORACLE_SQL: dict[str, str] = {
     "feed_clean_orders_stream": FEED_CLEAN_ORDERS_SQL,
     "feed_product_summary_stream": FEED_PRODUCT_SUMMARY_SQL,
     "feed_hourly_revenue_stream": FEED_HOURLY_REVENUE_SQL,
+    "category_summary": CATEGORY_SUMMARY_SQL,
+    "feed_lateness": FEED_LATENESS_SQL,
 }

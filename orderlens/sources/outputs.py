@@ -15,8 +15,9 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,26 +55,34 @@ def write_versioned(
     single_file: frozenset[str] | set[str] = frozenset(),
     options: Mapping[str, str] | None = None,
     version: str | None = None,
+    parallelism: int = 4,
 ) -> dict[str, int]:
     """Write named parts as one new version and commit it; return row counts.
 
     Parts named in ``single_file`` are coalesced to one file; use that only
-    for small, aggregated tables.  Row counts are taken from the written
-    files, so they describe exactly what readers will see.
+    for small, aggregated tables.  Row counts are observed during the write
+    itself, so they describe exactly what was written at no extra cost.
     """
     version = version or new_version_id()
     base = version_path(root, version)
-    counts: dict[str, int] = {}
-    for name, df in parts.items():
-        out = df.coalesce(1) if name in single_file else df
+
+    def write_part(name: str, df: DataFrame) -> int:
+        # The row count is observed while the part is written: no second job.
+        seen = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
+        out = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+        out = out.coalesce(1) if name in single_file else out
         writer = out.write.mode("errorifexists").format(fmt)
         for key, value in (options or {}).items():
             writer = writer.option(key, value)
         writer.save(f"{base}/part={name}")
-        reader = spark.read.format(fmt).schema(df.schema)
-        for key, value in (options or {}).items():
-            reader = reader.option(key, value)
-        counts[name] = reader.load(f"{base}/part={name}").count()
+        return int(seen.get["rows"])
+
+    # Parts are independent jobs: submit them together so small parts share
+    # the executors instead of queueing one after another.
+    workers = max(1, min(parallelism, len(parts)))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(write_part, name, df) for name, df in parts.items()}
+        counts = {name: f.result() for name, f in futures.items()}
     marker = spark.createDataFrame(
         [(version, name, count, fmt) for name, count in counts.items()], _MARKER_SCHEMA
     )
