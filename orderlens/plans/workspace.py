@@ -56,13 +56,28 @@ def order_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cleaning_for(spark: SparkSession, base_dir: str, method: str = "exact") -> CleaningRun:
-    """The cleaning run over ``base_dir``'s raw orders, computed once per session."""
+    """The cleaning run over ``base_dir``'s raw orders, computed once per session.
+
+    The clean rows are written as a committed table in the shared folder and
+    every later query scans that table: the lineage is cut there, a lost
+    executor re-reads Parquet instead of re-running the cleaning, and each
+    report reads only the columns it needs, with its filters pushed into
+    the scan.
+    """
+    from orderlens.sources.outputs import read_committed, write_versioned
+
     shared_dir(spark)
     key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), method)
     with _LOCK:
         run = _RUNS.get(key)
         if run is None:
             run = run_cleaning(raw_orders(spark, base_dir), method=method)
+            job = "clean_orders" if method == "exact" else f"clean_orders_{method}"
+            root = output_root(spark, base_dir, job)
+            schema = run.clean.schema
+            write_versioned(spark, root, {"clean_orders": run.clean})
+            run.clean.unpersist()
+            run.clean = read_committed(spark, root, "clean_orders", schema)
             _RUNS[key] = run
         return run
 
