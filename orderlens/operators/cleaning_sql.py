@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) for the cleaning, used to test the Spark job.
+"""Expected-result SQL (DuckDB dialect) for the cleaning, used to test the Spark job.
 
 ``CLEAN_ORDERS_SQL`` states the cleaning over a table named ``raw_orders``
-as one self-contained query.  Other reference queries wrap it as a ``clean``
+as one self-contained query.  Other expected-result queries wrap it as a ``clean``
 common table expression with :func:`over_clean`.
 """
 
@@ -77,10 +77,10 @@ CLEAN_ORDERS_SQL = clean_sql()
 
 
 def over_clean(select_sql: str, source: str = "raw_orders") -> str:
-    """A reference query over the clean orders, exposed as table ``clean``."""
+    """An expected-result query over the clean orders, exposed as table ``clean``."""
     return f"WITH clean AS ({clean_sql(source)}) {select_sql}"
 
 
 def over_prepared(select_sql: str, source: str = "raw_orders") -> str:
-    """A reference query over the rows of cleaning steps 1-5, as table ``prepared``."""
+    """An expected-result query over the rows of cleaning steps 1-5, as table ``prepared``."""
     return f"WITH prepared AS ({prepared_sql(source)}) {select_sql}"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each named query returns.
+"""Expected-result SQL (DuckDB dialect) stating what each named query returns.
 
 The tables are views under their own names (``raw_orders``, ``order_feed``,
 ``legacy_orders``, ``region_coords``).  Tests run these statements and the

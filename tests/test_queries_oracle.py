@@ -1,4 +1,4 @@
-"""Every named query against its reference SQL, on the sample and odd tables."""
+"""Every named query against its expected-result SQL, on the sample and odd tables."""
 
 import datetime as dt
 import math
@@ -67,7 +67,7 @@ def sample_con(sample_dir):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_query_matches_reference_sql(spark, sample_dir, sample_con, name):
+def test_query_matches_expected_sql(spark, sample_dir, sample_con, name):
     check(spark, sample_dir, sample_con, name)
 
 
