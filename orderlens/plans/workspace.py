@@ -16,12 +16,13 @@ import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.operators.cleaning import CleaningRun, run_cleaning
 from orderlens.operators.lineage import checkpoint_dir
 from orderlens.sources.orders import read_feed, read_orders
 
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 _RUNS: dict[tuple, CleaningRun] = {}
 
 
@@ -30,13 +31,37 @@ def shared_dir(spark: SparkSession) -> str:
     return checkpoint_dir(spark)
 
 
-def dataset_tag(base_dir: str) -> str:
-    return hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+_TAGS: dict[tuple, str] = {}
+
+
+def dataset_tag(spark: SparkSession, base_dir: str) -> str:
+    """A short id of a dataset folder: its path and the size and time of its files.
+
+    Outputs and stream checkpoints live under this id, so a table replaced in
+    place gets fresh outputs instead of resuming over stale progress.  Only
+    file metadata is listed (one aggregate row); no content is read.  The id
+    is computed once per session.
+    """
+    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"))
+    with _LOCK:
+        tag = _TAGS.get(key)
+    if tag is None:
+        files = spark.read.format("binaryFile").load(f"{base_dir.rstrip('/')}/*.parquet")
+        sig = files.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"),
+            F.coalesce(F.bit_xor(F.xxhash64("path", "modificationTime", "length")), F.lit(0)).alias("h"),
+        ).first()
+        text = f"{base_dir.rstrip('/')}|{sig['n']}|{sig['bytes']}|{sig['h']}"
+        tag = hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
+        with _LOCK:
+            _TAGS[key] = tag
+    return tag
 
 
 def output_root(spark: SparkSession, base_dir: str, job: str) -> str:
     """Stable output folder of one job over one dataset, under the shared folder."""
-    return f"{shared_dir(spark)}/orderlens-outputs/{dataset_tag(base_dir)}/{job}"
+    return f"{shared_dir(spark)}/orderlens-outputs/{dataset_tag(spark, base_dir)}/{job}"
 
 
 def table_path(base_dir: str, name: str) -> str:
