@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.llm.tasks import map_batches
+
 #: How the rank files split a text before merging bytes.
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -111,7 +113,7 @@ def encode_documents(
 
     texts = docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("text"))
     schema = T.StructType([texts.schema[0], T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
-    return texts.mapInArrow(encode, schema)
+    return map_batches(texts, encode, schema)
 
 
 def decode_documents(
@@ -128,4 +130,4 @@ def decode_documents(
             )
 
     rows = encoded.select(key, F.col(ids).alias("token_ids"))
-    return rows.mapInArrow(decode, T.StructType([*rows.schema, T.StructField("decoded", T.BinaryType())]))
+    return map_batches(rows, decode, T.StructType([*rows.schema, T.StructField("decoded", T.BinaryType())]))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from orderlens.llm.tasks import map_batches
 from orderlens.llm.words import slices, word_codes
 
 SEQUENCE_TOKENS = 4096
@@ -152,7 +153,7 @@ def tokenize_pieces(
         .add("length", T.LongType())
         .add("token_ids", T.BinaryType())
     )
-    return texts.mapInArrow(cut, schema)
+    return map_batches(texts, cut, schema)
 
 
 class OpenSequences:
@@ -221,4 +222,4 @@ def pack(
     rows = pieces.drop("sequence_id", "offset")
     dealt = rows.repartition(*key).sortWithinPartitions(F.desc(length), *key)
     schema = T.StructType([*rows.schema]).add("sequence_id", T.LongType()).add("offset", T.LongType())
-    return dealt.mapInArrow(place, schema)
+    return map_batches(dealt, place, schema)
