@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import byte_bpe, packing, sharding, simhash
+from orderlens.llm import byte_bpe, byte_classifier, packing, quality_rules, sharding, simhash
+from orderlens.operators.lineage import cut_lineage
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +57,30 @@ def key_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
     )
     grown = sharding.shard_of(F.col("doc_id"), [1.0] * (shards + 1))
     return sharding.assign_shards(docs, [1.0] * shards).withColumn("grown_shard", grown)
+
+
+def rule_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document, and whether weighed quality rules keep it."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    signalled = cut_lineage(quality_rules.with_signals(docs).drop("text"))
+    model = quality_rules.fit_documents(signalled)
+    good = model.probability_of(quality_rules.votes())
+    failed = quality_rules.basic_failure()
+    base = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return signalled.select(
+        "doc_id",
+        *(F.col("signals")[name].alias(name) for name in base),
+        failed.alias("base_failed"),
+        (~failed & (good >= 0.5)).alias("kept"),
+        good.alias("good_probability"),
+    )
+
+
+def classifier_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score by a byte-level network, trained without the held-out third."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = byte_classifier.in_part(F.col("doc_id"), 3, 1)
+    network = byte_classifier.train(docs, _table(spark, folder, "labels").where(~held_out), "quality")
+    return byte_classifier.with_scores(docs, network).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
