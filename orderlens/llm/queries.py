@@ -7,10 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import byte_bpe, byte_classifier, packing, quality_rules, sharding, simhash
+from orderlens.llm import byte_bpe, byte_classifier, packing, quality_rules, sharding, simhash, url_filter, vector_search
 from orderlens.operators.lineage import cut_lineage
 
 
+#: Which sites to take pages from: whether a host and path prefix is allowed.
+URL_RULES = {
+    "org/": True,
+    "example.org/es/": False,
+    "example.org/en/1": False,
+    "com/fr/": True,
+    "com/de/": False,
+}
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -84,3 +94,13 @@ def classifier_quality(spark: SparkSession, folder: str) -> DataFrame:
     return byte_classifier.with_scores(docs, network).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to take each page, by rules for its site or else by how its url looks."""
+    return url_filter.filter_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every 20th embedding."""
+    return vector_search.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)

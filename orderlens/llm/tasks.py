@@ -34,7 +34,7 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType | str
 ) -> DataFrame:
     """``rows.mapInArrow(function, schema)`` with the package at hand."""
     ship_package(rows.sparkSession)
