@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import byte_bpe, byte_classifier, packing, quality_rules, sharding, simhash, url_filter, vector_search
+from orderlens.llm import byte_bpe, byte_classifier, packing, quality_rules, repeated_passages, sharding, simhash, url_filter, vector_search
 from orderlens.operators.lineage import cut_lineage
 
 
@@ -104,3 +104,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest neighbours of every 20th embedding."""
     return vector_search.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts and a digest of every document after the removal of repeated passages."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeats(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256")
+    )
