@@ -15,6 +15,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +53,17 @@ def block_of(key: Column, text: Column, blocks: int) -> Column:
     return F.pmod(F.xxhash64(key, text), F.lit(blocks)).cast("int")
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Numbers of 8 bytes, compressed by planes: sorted keys and small totals share their high bytes."""
+    planes = values.view(np.uint8).reshape(-1, 8).T
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(planes))
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
 def ask(block: int, keys: np.ndarray, counts: np.ndarray, ranges: int) -> pa.Table:
     """The rows that a block sends: sorted distinct ``keys`` with a row of ``counts`` each."""
     edges = np.searchsorted((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
@@ -61,37 +73,38 @@ def ask(block: int, keys: np.ndarray, counts: np.ndarray, ranges: int) -> pa.Tab
         {
             "range": pa.array(filled, pa.int32()),
             "block": pa.array(np.full(len(parts), block), pa.int32()),
-            "keys": pa.array([keys[part].tobytes() for part in parts], pa.binary()),
-            "counts": pa.array([counts[part].astype("<u4").tobytes() for part in parts], pa.binary()),
+            "keys": pa.array([pack(keys[part]) for part in parts], pa.binary()),
+            "counts": pa.array([pack(counts[part].astype("<u8")) for part in parts], pa.binary()),
         }
     )
 
 
-def _summed(asked: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """The keys of each row of one range, and their totals over all rows."""
-    keys = [np.frombuffer(x, "<u8") for x in asked["keys"].to_pylist()]
+def summed(asked: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The keys of each row of one range, and their totals over all rows of the range."""
+    keys = [unpack(x) for x in asked["keys"].to_pylist()]
     _, place = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.concatenate([np.frombuffer(x, "<u4") for x in asked["counts"].to_pylist()]).reshape(len(place), -1)
+    counts = np.concatenate([unpack(x) for x in asked["counts"].to_pylist()]).reshape(len(place), -1)
     totals = np.stack([np.bincount(place, weights=column)[place] for column in counts.T], axis=1)
     return keys, np.split(totals.astype("<u8"), np.cumsum([len(x) for x in keys])[:-1])
 
 
-def _answer(asked: pa.Table, values: list[np.ndarray]) -> pa.Table:
-    packed = pa.array([x.tobytes() for x in values], pa.binary())
+def answer(asked: pa.Table, values: list[np.ndarray]) -> pa.Table:
+    """One of ``values`` for each row of one range."""
+    packed = pa.array([pack(np.ascontiguousarray(x)) for x in values], pa.binary())
     return pa.table({"block": asked["block"], "range": asked["range"], "found": packed})
 
 
 def totals_of(asked: DataFrame) -> DataFrame:
     """For each row that a block sent, the totals over all blocks in the same order."""
     ship_package(asked.sparkSession)
-    return asked.groupBy("range").applyInArrow(lambda rows: _answer(rows, _summed(rows)[1]), ANSWERED)
+    return asked.groupBy("range").applyInArrow(lambda rows: answer(rows, summed(rows)[1]), ANSWERED)
 
 
 def repeated_of(asked: DataFrame) -> DataFrame:
     """For each row that a block sent, its keys with a total of two or more."""
 
     def repeated(rows: pa.Table) -> pa.Table:
-        return _answer(rows, [k[t[:, 0] > 1] for k, t in zip(*_summed(rows), strict=True)])
+        return answer(rows, [k[t[:, 0] > 1] for k, t in zip(*summed(rows), strict=True)])
 
     ship_package(asked.sparkSession)
     return asked.groupBy("range").applyInArrow(repeated, ANSWERED)
@@ -100,4 +113,4 @@ def repeated_of(asked: DataFrame) -> DataFrame:
 def read_answers(answered: pa.Table, columns: int = 1) -> np.ndarray:
     """All answers to one block, in the order of its sorted distinct keys."""
     rows = answered.sort_by("range")["found"].to_pylist()
-    return np.frombuffer(b"".join(rows), "<u8").reshape(-1, columns)
+    return np.concatenate([np.zeros(0, np.uint64), *map(unpack, rows)]).reshape(-1, columns)

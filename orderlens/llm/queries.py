@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import byte_bpe, byte_classifier, packing, quality_rules, repeated_passages, sharding, simhash, url_filter, vector_search
+from orderlens.llm import byte_bpe, byte_classifier, language_model, packing, quality_rules, repeated_passages, sharding, simhash, url_filter, vector_search
 from orderlens.operators.lineage import cut_lineage
 
 
@@ -112,3 +112,18 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_passages.remove_repeats(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256")
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability by word n-grams learned without the held-out fifth."""
+    held_out = byte_classifier.in_part(F.col("doc_id"), 5, 1)
+    scores = language_model.score_documents(_table(spark, folder, "documents"), ~held_out)
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
