@@ -195,4 +195,7 @@ def good_documents(docs: DataFrame, text: str = "text", least: float = 0.5) -> D
     signalled = with_signals(docs, text, "__signals")
     model = fit_documents(signalled, "__signals")
     good = ~basic_failure("__signals") & (model.probability_of(votes("__signals")) >= least)
-    return signalled.where(good).drop("__signals")
+    # Spark would move the filter below the signals and copy each into every place that
+    # reads it, which takes minutes to plan.  It moves no filter past a row number.
+    numbered = signalled.withColumn("__row", F.monotonically_increasing_id())
+    return numbered.where(good & (F.col("__row") >= 0)).drop("__signals", "__row")
