@@ -31,11 +31,11 @@ def strip_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _OUTER_SPACE, "")
 
 
-def parse_number(c: Column | str, strip_symbol: str | None = CURRENCY_SYMBOL) -> Column:
+def parse_number(c: Column | str, strip_symbol: str | None = None) -> Column:
     """Text to double; anything that is not a plain number becomes null.
 
-    Every ``strip_symbol`` is removed first, then outer white space, so
-    ``'₹ 1200.50'`` gives 1200.5 while ``'1,200.50'`` and ``'nan'`` give null.
+    Every ``strip_symbol`` is removed first, if one is given, then outer white space.
+    ``' 1200.50'`` gives 1200.5 while ``'1,200.50'`` and ``'nan'`` give null.
     """
     text = _col(c).cast("string")
     if strip_symbol:
@@ -63,9 +63,14 @@ def money_sum(c: Column | str, scale: int = 2) -> Column:
     """Exact sum of cent amounts, returned as double.
 
     Summing doubles drifts with row order and partitioning; a decimal sum is
-    exact and the same on every run and every cluster size.
+    exact and the same on every run and every cluster size.  Amounts of 10^15 and
+    more, where a double no longer holds cents, are summed apart as doubles.
     """
-    return F.sum(_col(c).cast(f"decimal(18,{scale})")).cast("double")
+    amount = _col(c)
+    large = F.abs(amount) >= F.lit(1e15)
+    exact = F.sum(F.when(~large, amount).cast(f"decimal(18,{scale})")).cast("double")
+    rest = F.sum(F.when(large, amount.cast("double")))
+    return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)
 
 
 def exact_mean(c: Column | str, places: int, scale: int = 6) -> Column:
@@ -73,7 +78,10 @@ def exact_mean(c: Column | str, places: int, scale: int = 6) -> Column:
 
     Values are taken at ``scale`` decimals (the shortest decimal form of each
     double) and summed exactly, so a mean lying exactly on a half is rounded
-    to even instead of wherever double rounding happens to put it.
+    to even instead of wherever double rounding happens to put it.  With a value of
+    10^20 or more the mean is that of doubles.
     """
-    mean = F.avg(_col(c).cast(f"decimal(30,{scale})"))
-    return F.bround(mean, places).cast("double")
+    value = _col(c)
+    large = F.abs(value) >= F.lit(1e20)
+    mean = F.bround(F.avg(F.when(~large, value).cast(f"decimal(30,{scale})")), places).cast("double")
+    return F.when(F.max(large), F.avg(value)).otherwise(mean)

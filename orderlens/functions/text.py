@@ -14,13 +14,15 @@ def title_case(c: Column | str) -> Column:
 
     Digits, spaces, hyphens and other characters are kept and nothing is
     trimmed, so ``'USB-C HUB'`` becomes ``'Usb-C Hub'`` (``initcap`` gives
-    ``'Usb-c Hub'``) and ``' phone '`` becomes ``' Phone '``.  Non-letter runs
-    have no case, so applying upper/lower to them is a no-op.
+    ``'Usb-c Hub'``) and ``' phone '`` becomes ``' Phone '``.  Some characters
+    that are not letters have a case too, such as Roman numerals; they stay.
     """
     col = F.col(c) if isinstance(c, str) else c
     runs = F.regexp_extract_all(col, F.lit(_RUNS), 0)
     cased = F.transform(
         runs,
-        lambda r: F.concat(F.upper(F.substr(r, F.lit(1), F.lit(1))), F.lower(F.substr(r, F.lit(2)))),
+        lambda r: F.when(
+            r.rlike(r"^\p{L}"), F.concat(F.upper(F.substr(r, F.lit(1), F.lit(1))), F.lower(F.substr(r, F.lit(2))))
+        ).otherwise(r),
     )
     return F.array_join(cased, "")

@@ -27,8 +27,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions import parse_number, round_half_even, title_case
+from orderlens.functions import parse_number, parse_price, round_half_even, title_case
 from orderlens.operators.joins import join_small
+from orderlens.operators.lineage import cut_lineage
 from orderlens.operators.quantiles import approx_quantiles, exact_quantiles_from_counts
 from orderlens.sources.orders import REQUIRED_COLUMNS, load_orders
 
@@ -80,8 +81,11 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
 
 
 def coerce_numeric(df: DataFrame, columns=("qty", "unit_price", "discount")) -> DataFrame:
-    """Replace number text by doubles; anything that is not a plain number becomes null."""
-    return df.withColumns({c: parse_number(F.col(c)) for c in columns})
+    """Replace number text by doubles; anything that is not a plain number becomes null.
+
+    Only prices may carry a currency sign.
+    """
+    return df.withColumns({c: parse_price(c) if c == "unit_price" else parse_number(c) for c in columns})
 
 
 def filter_positive_qty(df: DataFrame, qty: str = "qty") -> DataFrame:
@@ -165,13 +169,6 @@ def _join_per_product(df: DataFrame, per_product: DataFrame, how: str = "left")
     return join_small(df, per_product, "product", how, BROADCAST_PRODUCT_ROWS)
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Persist a small aggregated table and compute it once."""
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
-
-
 @dataclass
 class CleaningRun:
     """Every intermediate table of one cleaning run, for audits and reports.
@@ -241,7 +238,8 @@ def product_statistics(prepared: DataFrame, method: str = "exact", accuracy: int
         "missing_prices",
         "missing_discounts",
     )
-    return _materialise(out)
+    # A persisted table would also answer later runs over the same path with old values.
+    return cut_lineage(out)
 
 
 def global_price_median(prepared: DataFrame, product_stats: DataFrame, method: str = "exact", accuracy: int = 1000):

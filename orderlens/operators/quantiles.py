@@ -185,13 +185,13 @@ def exact_quantiles_from_counts(
             # aggregate is exact and holds at most leaf_rows values per group.
             arr = F.percentile(F.col(_V), [float(p) for p in probs], F.col(_C))
             small = d.groupBy(*keys).agg(F.sum(_C).alias("n"), arr.alias("_qv"))
-            result = small.select(
-                *user_keys,
-                F.col("n").cast("bigint").alias("n"),
-                *[F.col("_qv")[i].alias(name) for i, name in enumerate(names)],
-            ).persist(StorageLevel.MEMORY_AND_DISK)
-            result.count()
-            return result
+            return cut_lineage(
+                small.select(
+                    *user_keys,
+                    F.col("n").cast("bigint").alias("n"),
+                    *[F.col("_qv")[i].alias(name) for i, name in enumerate(names)],
+                )
+            )
         located = _target_ranks(d, keys, probs).persist(StorageLevel.MEMORY_AND_DISK)
         part = keys + [_TID]
         for level in range(max_refinements + 1):
@@ -252,11 +252,9 @@ def exact_quantiles_from_counts(
             interp = (upper - pos) * lo_v + (pos - lower) * hi_v
             outs.append(F.when((upper == lower) | (lo_v == hi_v), lo_v).otherwise(interp).alias(name))
         result = wide.select(*user_keys, F.col("n").cast("bigint").alias("n"), *outs)
-        # The result is tiny (one row per group): keep it so the value
-        # counts can be released.  Lost blocks are recomputed from lineage,
-        # which is deterministic.
-        result = result.persist(StorageLevel.MEMORY_AND_DISK)
-        result.count()
+        # One row per group: written before the value counts are released, and
+        # never served to a later run over changed data, as a cached table would be.
+        result = cut_lineage(result)
     finally:
         if located is not None:
             located.unpersist()

@@ -141,11 +141,16 @@ def most_discounted_product(clean: DataFrame) -> DataFrame:
 
 
 def top_product_per_region(clean: DataFrame) -> DataFrame:
-    """Per region, the product with the largest revenue sum (ties to the smallest name)."""
+    """Per region, the product with the largest revenue sum (ties to the smallest name).
+
+    A region whose orders all lack a product stays, with nulls.
+    """
+    regions = clean.select("region").where(F.col("region").isNotNull()).distinct()
     sums = (
         clean.where(F.col("region").isNotNull() & F.col("product").isNotNull())
         .groupBy("region", "product")
         .agg(money_sum("revenue").alias("revenue"))
     )
     hi, _ = _argmax(sums, "product", "revenue")
-    return sums.groupBy("region").agg(hi.alias("top_product"), F.max("revenue").alias("revenue"))
+    top = sums.groupBy("region").agg(hi.alias("top_product"), F.max("revenue").alias("revenue"))
+    return regions.join(top, "region", "left")

@@ -6,7 +6,7 @@ gets a folder under the SQL warehouse directory, which is shared storage on
 a cluster.
 
 Every report over the same raw orders needs the same clean rows, so a
-session cleans each dataset once and reuses the persisted result
+session cleans each state of a dataset once and reuses the persisted result
 (:func:`cleaning_for`), as the end-to-end job does.
 """
 
@@ -23,7 +23,7 @@ from orderlens.operators.lineage import checkpoint_dir
 from orderlens.sources.orders import read_feed, read_orders
 
 _LOCK = threading.RLock()
-_RUNS: dict[tuple, CleaningRun] = {}
+_RUNS: dict[tuple, tuple[str, CleaningRun]] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -31,32 +31,21 @@ def shared_dir(spark: SparkSession) -> str:
     return checkpoint_dir(spark)
 
 
-_TAGS: dict[tuple, str] = {}
-
-
 def dataset_tag(spark: SparkSession, base_dir: str) -> str:
     """A short id of a dataset folder: its path and the size and time of its files.
 
     Outputs and stream checkpoints live under this id, so a table replaced in
     place gets fresh outputs instead of resuming over stale progress.  Only
-    file metadata is listed (one aggregate row); no content is read.  The id
-    is computed once per session.
+    file metadata is listed (one aggregate row); no content is read.
     """
-    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"))
-    with _LOCK:
-        tag = _TAGS.get(key)
-    if tag is None:
-        files = spark.read.format("binaryFile").load(f"{base_dir.rstrip('/')}/*.parquet")
-        sig = files.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"),
-            F.coalesce(F.bit_xor(F.xxhash64("path", "modificationTime", "length")), F.lit(0)).alias("h"),
-        ).first()
-        text = f"{base_dir.rstrip('/')}|{sig['n']}|{sig['bytes']}|{sig['h']}"
-        tag = hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
-        with _LOCK:
-            _TAGS[key] = tag
-    return tag
+    files = spark.read.format("binaryFile").load(f"{base_dir.rstrip('/')}/*.parquet")
+    sig = files.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"),
+        F.coalesce(F.bit_xor(F.xxhash64("path", "modificationTime", "length")), F.lit(0)).alias("h"),
+    ).first()
+    text = f"{base_dir.rstrip('/')}|{sig['n']}|{sig['bytes']}|{sig['h']}"
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
 
 
 def output_root(spark: SparkSession, base_dir: str, job: str) -> str:
@@ -93,9 +82,12 @@ def cleaning_for(spark: SparkSession, base_dir: str, method: str = "exact") -> C
 
     shared_dir(spark)
     key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), method)
+    tag = dataset_tag(spark, base_dir)
     with _LOCK:
-        run = _RUNS.get(key)
-        if run is None:
+        known, run = _RUNS.get(key, (None, None))
+        if known != tag:
+            if run is not None:  # its persisted rows would stand in for the new files
+                run.unpersist()
             run = run_cleaning(raw_orders(spark, base_dir), method=method)
             job = "clean_orders" if method == "exact" else f"clean_orders_{method}"
             root = output_root(spark, base_dir, job)
@@ -103,7 +95,7 @@ def cleaning_for(spark: SparkSession, base_dir: str, method: str = "exact") -> C
             write_versioned(spark, root, {"clean_orders": run.clean})
             run.clean.unpersist()
             run.clean = read_committed(spark, root, "clean_orders", schema)
-            _RUNS[key] = run
+            _RUNS[key] = tag, run
         return run
 
 
@@ -116,4 +108,4 @@ def forget(spark: SparkSession | None = None) -> None:
     with _LOCK:
         for key in list(_RUNS):
             if spark is None or key[0] == spark.sparkContext.applicationId:
-                _RUNS.pop(key).unpersist()
+                _RUNS.pop(key)[1].unpersist()
