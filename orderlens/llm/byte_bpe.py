@@ -6,7 +6,8 @@ local rank file; ``decode_documents`` turns ids back into the exact bytes.
 The splitter behind the library overflows its stack on very long runs of white
 space, and one call over a huge text holds all of its matches at once.  Long
 texts are therefore cut first, only where the split pattern always ends a match,
-so the ids are those of the uncut text.
+so the ids are those of the uncut text.  Batches are worked off in parts of bounded
+size, as the ids of a whole batch of long texts take far more memory than the texts.
 
 Null texts count as empty and give no ids.  Repeated rows are encoded
 separately; columns other than the key and the text are left out.
@@ -19,6 +20,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.llm.tasks import map_batches
+from orderlens.llm.words import slices
 
 #: How the rank files split a text before merging bytes.
 SPLIT_PATTERN = (
@@ -105,8 +108,8 @@ def encode_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(ranks_path)
-        for batch in batches:
-            ids = [bpe.encode(x) for x in batch.column(1).to_pylist()]
+        for batch in (part for whole in batches for part in slices(whole, 1)):
+            ids = [np.array(bpe.encode(x.as_py()), np.int32) for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(ids, pa.list_(pa.int32()))], names=[key, "token_ids"]
             )
@@ -123,8 +126,8 @@ def decode_documents(
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(ranks_path)
-        for batch in batches:
-            texts = [bpe.decode(x or []) for x in batch.column(1).to_pylist()]
+        for batch in (part for whole in batches for part in slices(whole, 1)):
+            texts = [bpe.decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.binary())], names=[key, "token_ids", "decoded"]
             )

@@ -10,8 +10,13 @@ import pyarrow.compute as pc
 
 
 def slices(batch: pa.RecordBatch, column: int, max_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
-    """``batch`` in runs of whole rows with about ``max_bytes`` in ``column``, one row at least."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+    """``batch`` in runs of whole rows with about ``max_bytes`` in ``column``, one row at least.
+
+    The column holds texts, bytes or lists of 4-byte numbers.
+    """
+    values = batch.column(column)
+    sizes = pc.multiply(pc.list_value_length(values), 4) if pa.types.is_list(values.type) else pc.binary_length(values)
+    ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0
