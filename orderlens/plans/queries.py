@@ -74,8 +74,7 @@ def regional_map_build(spark: SparkSession, base_dir: str) -> DataFrame:
     coords = region_coords(spark, base_dir)
     root = output_root(spark, base_dir, "map")
     J.map_job(spark, clean, coords, root)
-    schema = G.region_markers(clean, coords).schema
-    return read_committed(spark, root, "region_markers", schema)
+    return read_committed(spark, root, "region_markers", G.MARKER_SCHEMA)
 
 
 def dashboard_report_export(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -116,7 +116,7 @@ def read_committed(
     spark: SparkSession,
     root: str,
     part: str,
-    schema: T.StructType | None,
+    schema: T.StructType | str | None,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
     version: str | None = None,
