@@ -39,13 +39,18 @@ def drop_by_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the least id of each group of near duplicates.
+    """The row with the least id of each group of near duplicates; null ids come last.
 
-    Rows that repeat an id are one document and stay or go together.
+    Ids may repeat or be null, so a number tells the rows apart.  It is written once
+    with them, as it could differ each time that it is computed.
     """
-    groups = simhash.near_duplicates(docs)
-    extra = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__extra"))
-    return docs.join(extra, docs["doc_id"].eqNullSafe(extra["__extra"]), "left_anti")
+    path = f"{checkpoint_dir(spark)}/numbered-{uuid.uuid4().hex}"
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("__row").alias("row"))
+    groups = simhash.near_duplicates(numbered.select(place.alias("place"), "text"), "place")
+    extra = groups.where("place.row <> component_id.row").select(F.col("place.row").alias("__row"))
+    return numbered.join(extra, "__row", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

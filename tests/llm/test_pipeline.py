@@ -33,3 +33,13 @@ def test_stages(spark, tmp_path):
     assert ids[3][7] == ids[2][7]
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == set(ids[3])
+
+
+def test_near_duplicates_go_by_row(spark, tmp_path):
+    """Repeated and null ids: every text stays once, with the least id that it has."""
+    rng = random.Random(4)
+    a, b, c, d = (sentence(rng, 40) for _ in range(4))
+    rows = [(None, a), (9, b), (7, b), (7, a), (3, a), (None, c), (None, d), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(a, 3), (b, 7), (c, None), (d, None)])
