@@ -1,9 +1,9 @@
 """Quality of documents by weak supervision: rules vote, and expectation-maximisation weighs them.
 
-Each rule looks at simple counts of a text and votes good or bad, or abstains.  No
-single rule rejects a document.  Expectation-maximisation estimates from all votes
-how often each rule votes each way on good and on bad documents, and every document
-gets its probability of being good.  Only the number of documents with each pattern
+Each rule looks at simple counts of a text and votes good or bad, or abstains.
+Expectation-maximisation estimates from all votes, within bounds, how often each rule
+votes each way on good and on bad documents, and every document gets its probability of
+being good.  One bad vote can outweigh good ones from all other rules.  Only the number of documents with each pattern
 of votes is brought together for this: at most 3 to the power of the rules.
 
 Everything on documents is made of built-in expressions.  Null texts count as empty.
@@ -154,7 +154,7 @@ def fit_votes(
     An abstention says nothing.  Faults that exclude each other do not fit a model of
     independent votes, which would merge the two classes.  So a rule is never taken to
     vote bad on more than ``false_alarms`` of the good documents, nor on less than
-    ``detection`` of the bad ones.
+    ``detection`` of the bad ones.  Where a rule errs more often, good documents are lost.
     """
     total = sum(patterns.values())
     good = {p: 0.1 if "-" in p else 0.9 for p in patterns}
