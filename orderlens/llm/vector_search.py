@@ -1,9 +1,10 @@
 """Nearest neighbours by largest inner product, through an inverted multi-index.
 
 Both halves of the vectors are quantised on their own, so a pair of centroids names a
-cell, and few centroids make many cells.  For a query, a heap walks the pairs in order
-of their summed distance until the cells seen hold the wanted share of the index; their
-entries are then reranked by the exact inner product in double precision.
+cell, and few centroids make many cells.  For a query, a heap walks the pairs from the
+largest summed inner product down until the cells seen hold the wanted share of the
+index; their entries are then reranked by the exact inner product in double precision.
+Distance would not do for the walk: long vectors have large products, but lie far away.
 
 Centroids are fitted on a bounded sample; every vector is indexed.  The index is dealt
 out in blocks of neighbouring cells, large cells in several blocks, and queries meet
@@ -91,10 +92,10 @@ class MultiIndex:
         self.parts = parts
 
     def walk(self, query: np.ndarray, entries: float) -> list[int]:
-        """Filled cells in order of summed distance, until they count as ``entries``."""
+        """Filled cells by falling inner product with ``query``, until they count as ``entries``."""
         near = []
         for centres, half in zip(self.centres, (query[: self.half], query[self.half :]), strict=True):
-            distance = ((centres - half) ** 2).sum(axis=1)
+            distance = -(centres @ half)
             order = np.argsort(distance, kind="stable")
             near.append((distance[order].tolist(), order.tolist()))
         (first, names), (second, others) = near

@@ -42,16 +42,27 @@ def test_search(spark, monkeypatch, size, blocks):
         assert hits == total
 
 
-def test_walks_go_by_summed_distance():
+def test_long_vectors_are_found(spark):
+    """Lengths that differ by orders of magnitude: the nearest are long and far away."""
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal((1500, 8)) * rng.lognormal(0, 1.5, (1500, 1))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in vs.nearest(table, F.col("vec_id") % 10 == 0, centroids=8).collect()}
+    best = {(query, i) for query in range(0, 1500, 10) for i, _ in brute_force(rows, query, 20)}
+    assert len(found & best) >= 0.8 * len(best)
+
+
+def test_walks_go_by_inner_product():
     rng = np.random.default_rng(0)
     sample = rng.standard_normal((400, 6))
     index = vs.MultiIndex(sample, 5)
     index.deal(dict.fromkeys(range(index.cells), 1), 10)
     query = sample[0]
     cells = index.walk(query, 1e9)
-    halves = [((c - h) ** 2).sum(axis=1) for c, h in zip(index.centres, (query[:3], query[3:]), strict=True)]
-    distance = [halves[0][c // 5] + halves[1][c % 5] for c in cells]
-    assert sorted(cells) == list(range(25)) and distance == sorted(distance)
+    halves = [c @ h for c, h in zip(index.centres, (query[:3], query[3:]), strict=True)]
+    product = [halves[0][c // 5] + halves[1][c % 5] for c in cells]
+    assert sorted(cells) == list(range(25)) and product == sorted(product, reverse=True)
 
 
 def test_no_usable_vectors(spark):
