@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from orderlens.llm.tasks import map_batches
 from orderlens.llm.words import slices
+from orderlens.operators.lineage import cut_lineage
 
 SAMPLE_ROWS = 5000
 SAMPLE_BYTES = 16_000
@@ -165,9 +166,11 @@ def train(
         .where(F.octet_length("text") <= sample_bytes)
         .join(F.broadcast(chosen), key)
         .select(key, "text", "label")
-        .toPandas()
-        .sort_values([key, "label"])
     )
+    # A key may repeat over many documents, so these are sampled in turn.  The sample is
+    # written first, as a direct collect would merge the rows of all tasks on the driver.
+    rows = rows.orderBy(F.xxhash64(F.col(key).cast("string"), "text"), key, "label").limit(sample_rows)
+    rows = cut_lineage(rows).toPandas().sort_values([key, "label"])
     network = ByteNetwork()
     if len(rows):
         network.fit([bytes(x) for x in rows["text"]], rows["label"].to_numpy())

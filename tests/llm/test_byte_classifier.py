@@ -60,3 +60,13 @@ def test_held_out_accuracy_and_odd_rows(spark):
     blank = bc.train(docs, labels.limit(0), "quality")
     assert {r.score for r in bc.with_scores(docs, blank).collect()} == {0.5}
     assert bc.with_scores(docs.limit(0), blank).count() == 0
+
+
+def test_repeated_keys_keep_the_sample_bounded(spark, monkeypatch):
+    """One key over most documents must not bring them all to the driver."""
+    seen = []
+    monkeypatch.setattr(bc.ByteNetwork, "fit", lambda self, texts, labels: seen.append(len(texts)))
+    docs = spark.range(3000).selectExpr("if(id < 2900, 1, id) as doc_id", "concat('text ', id) as text")
+    labels = spark.createDataFrame([(1, 1), (2950, 0)], "doc_id long, quality int")
+    bc.train(docs, labels, "quality", sample_rows=50)
+    assert seen == [50]
