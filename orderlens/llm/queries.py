@@ -2,13 +2,28 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import byte_bpe, byte_classifier, language_model, packing, quality_rules, repeated_passages, sharding, simhash, url_filter, vector_search
-from orderlens.operators.lineage import cut_lineage
+from orderlens.llm import (
+    alignment,
+    byte_bpe,
+    byte_classifier,
+    collocations,
+    language_model,
+    packing,
+    quality_rules,
+    repeated_passages,
+    secret_scan,
+    sharding,
+    simhash,
+    url_filter,
+    vector_search,
+)
+from orderlens.operators.lineage import checkpoint_dir, cut_lineage
 
 
 #: Which sites to take pages from: whether a host and path prefix is allowed.
@@ -127,3 +142,34 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.col("unigram_score").alias("base_score"),
         "score",
     )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, weighed by corpus-wide counts."""
+    files = (_tokenizer_file(name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = alignment.align_documents(_table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where secrets stand in every document.
+
+    The ledger of what was scanned is kept for each folder, so a later run scans new texts only.
+    """
+    ledger = f"{checkpoint_dir(spark)}/secret-ledger-{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+    found = secret_scan.scan_documents(_table(spark, folder, "documents"), ledger)
+    base = ("assign", "access", "hex")
+    number = lambda kind: F.size(F.filter("spans", lambda x: x["rule"] == kind)).cast("long")
+    as_text = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["rule"], x["start"], x["end"])), ",")
+    return found.select(
+        "doc_id",
+        *(number(kind).alias(f"n_{kind}") for kind in base),
+        F.sha2(as_text(F.filter("spans", lambda x: x["rule"].isin(*base))).cast("binary"), 256).alias("base_sha256"),
+        as_text(F.col("spans")).alias("spans"),
+    )
+
+
+def strongest_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(collocations.frequent_phrases(_table(spark, folder, "documents")))
