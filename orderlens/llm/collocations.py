@@ -25,10 +25,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.llm.block_counts import mix, word_hashes
 from orderlens.llm.tasks import map_batches
 from orderlens.llm.words import slices
 from orderlens.operators.lineage import cut_lineage
@@ -58,21 +58,31 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return codes[left > 0], left[left > 0], distinct
 
 
-def _bits_of(phrases: pa.Array) -> np.ndarray:
-    """The place of each phrase in a table of bits, as ``_places`` has it."""
-    found = phrases.cast(pa.large_binary()).to_pylist()
-    return np.fromiter((xxhash.xxh64_intdigest(x, 42) for x in found), np.uint64, len(found)) % np.uint64(BITS)
+def _hashes_of(phrases: pa.Array) -> np.ndarray:
+    """A hash of each phrase, made of the hashes of its words as ``count_phrases`` makes it."""
+    split = pc.split_pattern(phrases.cast(pa.large_string()), " ")
+    words = split.flatten().dictionary_encode()
+    single = word_hashes(words.dictionary)[words.indices.to_numpy()]
+    start, left = split.offsets.to_numpy()[:-1], np.diff(split.offsets.to_numpy())
+    hashes = single[start]
+    for i in range(1, left.max(initial=1)):
+        longer = left > i
+        hashes[longer] = mix(hashes[longer], single[start[longer] + i])
+    return hashes
 
 
 def _places(counted: DataFrame) -> np.ndarray:
     """A table with the bits of all phrases; its size is fixed, so that it can pass the driver."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = (_hashes_of(batch.column(0)) & np.uint64(BITS - 1)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(bits)], names=["bit"])
+
     # Spark numbers bits from 1.
     bit = F.col("bit") + 1
-    parts = (
-        counted.select(F.xxhash64("phrase").bitwiseAND(F.lit(BITS - 1)).alias("bit"))
-        .groupBy(F.bitmap_bucket_number(bit).alias("part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    )
+    found = map_batches(counted.where(F.col("phrase") != "").select("phrase"), places, "bit long")
+    parts = found.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     table = np.zeros(BITS // 8, np.uint8)
     for part, bits in parts.toLocalIterator():
         start = (part - 1) * _PART_BITS // 8
@@ -80,7 +90,9 @@ def _places(counted: DataFrame) -> np.ndarray:
     return table
 
 
-def _has(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+def _has(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bit of each hash is set."""
+    places = hashes & np.uint64(BITS - 1)
     return (table[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
@@ -92,32 +104,30 @@ def count_phrases(texts: pa.Array, known: np.ndarray, before: np.ndarray | None,
     """
     codes, left, words = _words(texts)
     if before is None:
-        counts = np.bincount(codes, minlength=len(words))
         yield pa.array([""], pa.large_string()), np.array([len(codes)])
-        yield words, counts
-    phrases, ids = words, codes  # of the phrase that starts at each place
-    at = np.arange(len(codes))
+        yield words, np.bincount(codes, minlength=len(words))
+    single = hashes = word_hashes(words)[codes]
     for length in range(2, longest + 1):
-        places = _bits_of(phrases)
-        proposed = _has(known, places)
-        counted = np.zeros(len(places), bool) if before is None else _has(before, places)
-        # Places where a phrase of this length starts and both of its parts are known.
-        start = at[proposed[ids[at]]]
-        start = start[left[start] >= length]
-        follows = np.zeros(len(codes) + 1, bool)
-        follows[at] = proposed[ids[at]]
-        start = start[follows[start + 1]]
-        if not len(start):
+        # Both parts are known where one starts and where the next word starts.
+        proposed = _has(known, hashes)
+        places = np.flatnonzero(proposed[:-1] & proposed[1:] & (left[:-1] >= length))
+        if not len(places):
             return
-        pair = ids[start].astype(np.int64) * len(phrases) + ids[start + 1]
-        distinct, first, found, counts = np.unique(pair, return_index=True, return_inverse=True, return_counts=True)
-        old = counted[distinct // len(phrases)] & counted[distinct % len(phrases)]
-        last = words.take(pa.array(codes[start[first] + length - 1]))
-        phrases = pc.binary_join_element_wise(phrases.take(pa.array(distinct // len(phrases))), last, _BLANK)
-        yield phrases.filter(pa.array(~old)), counts[~old]
-        ids = np.zeros(len(codes), np.int64)
-        ids[start] = found
-        at = start
+        if before is not None:
+            counted = _has(before, hashes)
+            new = places[~(counted[places] & counted[places + 1])]
+        else:
+            new = places
+        if len(new):
+            ids = codes[new].astype(np.int64)
+            for i in range(1, length):
+                ids = pa.array(ids * len(words) + codes[new + i]).dictionary_encode().indices.to_numpy().astype(np.int64)
+            counts = np.bincount(ids)
+            place = np.empty(len(counts), np.int64)
+            place[ids] = new
+            yield pc.binary_join_element_wise(*(words.take(pa.array(codes[place + i])) for i in range(length)), _BLANK), counts
+        whole = len(codes) - length + 1
+        hashes = np.append(mix(hashes[:whole], single[length - 1 :]), hashes[whole:])
 
 
 def _counts(docs: DataFrame, known: np.ndarray, before: np.ndarray | None, longest: int) -> DataFrame:
@@ -132,7 +142,9 @@ def _counts(docs: DataFrame, known: np.ndarray, before: np.ndarray | None, longe
                     for part in pa.table({"phrase": phrases.cast(pa.string()), "n": counts}).filter(pa.array(counts > 0)).to_batches(100_000):
                         yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(part)), *part.columns], names=["lang", "phrase", "n"])
 
-    return map_batches(docs, count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    counts = map_batches(docs, count, "lang string, phrase string, n long")
+    # Few phrases repeat within a task, so summing before the shuffle would only cost time.
+    return counts.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _closed(docs: DataFrame, least: float, longest: int, known: np.ndarray) -> tuple[DataFrame, np.ndarray]:
