@@ -25,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -132,13 +133,16 @@ def count_phrases(texts: pa.Array, known: np.ndarray, before: np.ndarray | None,
 
 def _counts(docs: DataFrame, known: np.ndarray, before: np.ndarray | None, longest: int) -> DataFrame:
     """How often each phrase occurs in each language; see ``count_phrases``."""
-    tables = docs.sparkSession.sparkContext.broadcast((known, before))
+    # Few bits are set, so the tables get small on their way.
+    packed = [None if table is None else zstandard.compress(table.tobytes()) for table in (known, before)]
+    sent = docs.sparkSession.sparkContext.broadcast(packed)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = [None if table is None else np.frombuffer(zstandard.decompress(table), np.uint8) for table in sent.value]
         for batch in (part for whole in batches for part in slices(whole, 1)):
             for lang in pc.unique(batch.column(0)):
                 own = batch.filter(pc.equal(batch.column(0), lang))
-                for phrases, counts in count_phrases(own.column(1), *tables.value, longest):
+                for phrases, counts in count_phrases(own.column(1), *tables, longest):
                     for part in pa.table({"phrase": phrases.cast(pa.string()), "n": counts}).filter(pa.array(counts > 0)).to_batches(100_000):
                         yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(part)), *part.columns], names=["lang", "phrase", "n"])
 
