@@ -1,9 +1,9 @@
 """Frequent phrases of a corpus and how strongly their words belong together.
 
-``frequent_phrases`` mines by Toivonen's method.  A sample proposes the phrases that look
-frequent, with a threshold low enough to miss few.  A full pass then counts, exactly, the
-proposed phrases and their negative border: those that are not proposed although all
-shorter phrases in them are.  If some of the border turn out frequent, longer phrases
+``frequent_phrases`` mines by Toivonen's method.  Single words are counted over all texts.
+A sample proposes longer phrases that look frequent, with a threshold low enough to miss
+few.  A full pass then counts, exactly, the proposed phrases and their negative border:
+those that are not proposed although all shorter phrases in them are.  If some of the border turn out frequent, longer phrases
 around them may be as well, and a further pass counts these, until nothing new is found.
 Every frequent phrase is therefore counted over all texts, whatever the sample held.
 
@@ -37,14 +37,14 @@ from orderlens.operators.lineage import cut_lineage
 LEAST_COUNT = 100
 LONGEST = 5
 #: Share of the documents in the sample, and of the threshold that is asked of it.
-SAMPLE, EASED = 0.1, 0.6
+SAMPLE, EASED = 0.1, 0.4
 #: Bits in the table of proposed phrases: 8 MB.
 BITS = 1 << 26
 #: Spark's built-in functions build such tables in parts of this many bits.
 _PART_BITS = 1 << 15
 
 _CUTS = r"[.,;:!?\n-\r]"
-_NOTHING, _BLANK = (pa.scalar(x, pa.large_string()) for x in ("", " "))
+_NOTHING, _BLANK, _LINE = (pa.scalar(x, pa.large_string()) for x in ("", " ", "\n"))
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -97,16 +97,17 @@ def _has(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def count_phrases(texts: pa.Array, known: np.ndarray, before: np.ndarray | None, longest: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+def count_phrases(texts: pa.Array, known: np.ndarray | None, before: np.ndarray | None, longest: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """Phrases and their numbers in some texts: all whose two parts short of one word are known.
 
-    Phrases that were counted by the table ``before`` are left out.  Without it, single
-    words are counted too, and their sum under the empty phrase.
+    Phrases that were counted by the table ``before`` are left out.  Without such a table,
+    single words are counted, and their sum under the empty phrase.
     """
     codes, left, words = _words(texts)
     if before is None:
         yield pa.array([""], pa.large_string()), np.array([len(codes)])
         yield words, np.bincount(codes, minlength=len(words))
+        return
     single = hashes = word_hashes(words)[codes]
     for length in range(2, longest + 1):
         # Both parts are known where one starts and where the next word starts.
@@ -114,11 +115,8 @@ def count_phrases(texts: pa.Array, known: np.ndarray, before: np.ndarray | None,
         places = np.flatnonzero(proposed[:-1] & proposed[1:] & (left[:-1] >= length))
         if not len(places):
             return
-        if before is not None:
-            counted = _has(before, hashes)
-            new = places[~(counted[places] & counted[places + 1])]
-        else:
-            new = places
+        counted = _has(before, hashes)
+        new = places[~(counted[places] & counted[places + 1])]
         if len(new):
             ids = codes[new].astype(np.int64)
             for i in range(1, length):
@@ -131,8 +129,8 @@ def count_phrases(texts: pa.Array, known: np.ndarray, before: np.ndarray | None,
         hashes = np.append(mix(hashes[:whole], single[length - 1 :]), hashes[whole:])
 
 
-def _counts(docs: DataFrame, known: np.ndarray, before: np.ndarray | None, longest: int) -> DataFrame:
-    """How often each phrase occurs in each language; see ``count_phrases``."""
+def _counts(docs: DataFrame, known: np.ndarray | None, before: np.ndarray | None, longest: int, least: float) -> DataFrame:
+    """How often each phrase occurs in each language, if ``least`` or more; see ``count_phrases``."""
     # Few bits are set, so the tables get small on their way.
     packed = [None if table is None else zstandard.compress(table.tobytes()) for table in (known, before)]
     sent = docs.sparkSession.sparkContext.broadcast(packed)
@@ -143,19 +141,23 @@ def _counts(docs: DataFrame, known: np.ndarray, before: np.ndarray | None, longe
             for lang in pc.unique(batch.column(0)):
                 own = batch.filter(pc.equal(batch.column(0), lang))
                 for phrases, counts in count_phrases(own.column(1), *tables, longest):
-                    for part in pa.table({"phrase": phrases.cast(pa.string()), "n": counts}).filter(pa.array(counts > 0)).to_batches(100_000):
-                        yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(part)), *part.columns], names=["lang", "phrase", "n"])
+                    entries = pc.binary_join_element_wise(lang.cast(pa.large_string()), phrases, _LINE).cast(pa.string())
+                    yield from pa.table({"entry": entries, "n": counts}).filter(pa.array(counts > 0)).to_batches(100_000)
 
-    counts = map_batches(docs, count, "lang string, phrase string, n long")
+    counts = map_batches(docs, count, "entry string, n long")
     # Few phrases repeat within a task, so summing before the shuffle would only cost time.
-    return counts.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    summed = counts.repartition("entry").groupBy("entry").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    # No word holds a line end.
+    return cut_lineage(summed.select(F.expr("substring_index(entry, '\n', -1)").alias("phrase"), "n", "entry")).select(
+        F.expr("left(entry, length(entry) - length(phrase) - 1)").alias("lang"), "phrase", "n"
+    )
 
 
 def _closed(docs: DataFrame, least: float, longest: int, known: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-    """All phrases with a count of ``least`` or more, by passes that end when none adds to what is known."""
-    found, before = None, None
+    """All phrases of two or more words that occur ``least`` times, by passes that end when none adds to what is known."""
+    found, before = None, np.zeros_like(known)
     while True:
-        counted = cut_lineage(_counts(docs, known, before, longest).where(F.col("n") >= least))
+        counted = _counts(docs, known, before, longest, least)
         found = counted if found is None else found.unionByName(counted)
         before, known = known, known | _places(counted)
         if (known == before).all():
@@ -175,9 +177,9 @@ def frequent_phrases(
     Single words are included, and the empty phrase, whose number is that of all words.
     """
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
-    nothing = np.zeros(BITS // 8, np.uint8)
-    _, proposed = _closed(texts.sample(sample, seed=7), max(2.0, EASED * sample * least), longest, nothing)
-    return _closed(texts, least, longest, proposed)[0]
+    words = _counts(texts, None, None, longest, least)
+    _, proposed = _closed(texts.sample(sample, seed=7), max(2.0, EASED * sample * least), longest, _places(words))
+    return words.unionByName(_closed(texts, least, longest, proposed)[0])
 
 
 def collocations(phrases: DataFrame, top: int = 2000) -> DataFrame:
