@@ -195,10 +195,10 @@ def collocations(phrases: DataFrame, top: int = 2000) -> DataFrame:
     """
     split = phrases.withColumn("words", F.split("phrase", " "))
     several = split.where(F.size("words") > 1)
-    part = lambda start, size: F.array_join(F.slice("words", start, size), " ")
+    part = lambda start, size: F.array_join(F.slice("words", start, size), " ")
     cuts = several.select("lang", "phrase", "words", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))
     cuts = cuts.select("lang", "phrase", "a", "k", part(F.lit(1), F.col("k")).alias("first"), part(F.col("k") + 1, F.size("words") - F.col("k")).alias("rest"))
-    counts = lambda name, number: phrases.select("lang", F.col("phrase").alias(name), F.col("n").alias(number))
+    counts = lambda name, number: phrases.select("lang", F.col("phrase").alias(name), F.col("n").alias(number))
     known = cuts.join(counts("first", "l"), ["lang", "first"]).join(counts("rest", "r"), ["lang", "rest"])
     totals = phrases.where(F.col("phrase") == "").select("lang", "n")
     scored = known.join(totals, "lang").withColumn(

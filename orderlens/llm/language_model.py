@@ -182,7 +182,7 @@ def score_documents(docs: DataFrame, learns: Column, key: str = "doc_id", text:
         weights = np.full((BUCKETS, 3), 1 / 3) if weights is None else weights
         mixed = (weights[bucket_of(context)] * estimates(pair, context, word, tokens, distinct)).sum(axis=1)
         single = (word + 0.5) / (tokens + 0.5 * (distinct + 1))
-        by_text = lambda x: np.add.reduceat(x, starts[:-1])
+        by_text = lambda x: np.add.reduceat(x, starts[:-1])
         return pa.table(
             {
                 key: table["id"],

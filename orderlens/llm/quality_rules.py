@@ -72,7 +72,7 @@ def with_signals(docs: DataFrame, text: str = "text", into: str = "signals") ->
             "__lines": F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
         }
     )
-    word = lambda i: F.get("__words", i)
+    word = lambda i: F.get("__words", i)
     windows = F.when(
         F.size("__words") >= WINDOW_WORDS,
         F.transform(
@@ -89,7 +89,7 @@ def with_signals(docs: DataFrame, text: str = "text", into: str = "signals") ->
             F.sort_array(F.transform("__windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))),
         ),
     )
-    at = lambda i: F.get("__ordered", i)["h"]
+    at = lambda i: F.get("__ordered", i)["h"]
     again = F.filter("__ordered", lambda x, i: F.coalesce(x["h"] == at(i - 1), F.lit(False)) | F.coalesce(x["h"] == at(i + 1), F.lit(False)))
     placed = ordered.withColumn("__places", F.sort_array(F.transform(again, lambda x: x["i"])))
     covered = F.aggregate(

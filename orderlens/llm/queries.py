@@ -160,8 +160,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     ledger = f"{checkpoint_dir(spark)}/secret-ledger-{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
     found = secret_scan.scan_documents(_table(spark, folder, "documents"), ledger)
     base = ("assign", "access", "hex")
-    number = lambda kind: F.size(F.filter("spans", lambda x: x["rule"] == kind)).cast("long")
-    as_text = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["rule"], x["start"], x["end"])), ",")
+    number = lambda kind: F.size(F.filter("spans", lambda x: x["rule"] == kind)).cast("long")
+    as_text = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["rule"], x["start"], x["end"])), ",")
     return found.select(
         "doc_id",
         *(number(kind).alias(f"n_{kind}") for kind in base),

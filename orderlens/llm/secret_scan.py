@@ -59,8 +59,8 @@ _FINDINGS = "blob string, rule string, start int, end int"
 
 def _matches(text: Column, rule: Rule) -> Column:
     """The lengths of all matches of a rule, and of what stands before each."""
-    lengths = lambda texts: F.transform(texts, F.length)
-    found = lambda group: F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(group))
+    lengths = lambda texts: F.transform(texts, F.length)
+    found = lambda group: F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(group))
     return F.struct(
         F.lit(rule.version).alias("rule"),
         F.arrays_zip(

@@ -83,7 +83,7 @@ def test_matches_a_plain_version(spark, files, monkeypatch):
     rows = [*enumerate(TEXTS), (7, TEXTS[0]), (7, TEXTS[0]), (None, TEXTS[1]), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' as run", "1 as part").repartition(3)
     found = alignment.align_documents(docs, *files, run_bytes=100).collect()
-    order = lambda row: (row[0] is None, row[0] or 0, row[1:])
+    order = lambda row: (row[0] is None, row[0] or 0, row[1:])
     assert sorted(map(tuple, found), key=order) == sorted(expected(files, rows), key=order)
 
 
