@@ -25,27 +25,30 @@ def title_sql(column: str) -> str:
     return _TITLE.format(c=column)
 
 
-def prepared_sql(source: str = "raw_orders") -> str:
-    """Cleaning steps 1-5 over ``source`` (discounts above 100 already nulled)."""
+def prepared_sql(source: str = "raw_orders", extras: str = "") -> str:
+    """Cleaning steps 1-5 over ``source`` (discounts above 100 already nulled).
+
+    ``extras`` are further columns to keep, each after a comma.
+    """
     return f"""
-WITH deduped AS (SELECT DISTINCT order_id, product, category, qty, unit_price, discount, region, order_date FROM {source}),
+WITH deduped AS (SELECT DISTINCT order_id, product, category, qty, unit_price, discount, region, order_date{extras} FROM {source}),
 parsed AS (
     SELECT order_id, {title_sql('product')} AS product, category,
            {num_sql('qty')} AS qty, {num_sql('unit_price')} AS unit_price,
            {num_sql('discount')} AS discount_raw,
            CASE WHEN region = 'UNKNOWN' THEN 'Other' ELSE region END AS region,
-           order_date
+           order_date{extras}
     FROM deduped)
 SELECT order_id, product, category, qty, unit_price,
-       CASE WHEN discount_raw <= 100 THEN discount_raw END AS discount, region, order_date
+       CASE WHEN discount_raw <= 100 THEN discount_raw END AS discount, region, order_date{extras}
 FROM parsed WHERE qty > 0
 """
 
 
-def clean_sql(source: str = "raw_orders") -> str:
+def clean_sql(source: str = "raw_orders", extras: str = "") -> str:
     """The whole cleaning over ``source``, one row per clean order."""
     return f"""
-WITH prepared AS ({prepared_sql(source)}),
+WITH prepared AS ({prepared_sql(source, extras)}),
 medians AS (
     SELECT product, median(unit_price) AS mp, median(discount) AS md
     FROM prepared WHERE product IS NOT NULL GROUP BY product),
@@ -53,18 +56,18 @@ filled AS (
     SELECT p.order_id, p.product, p.category, p.qty,
            coalesce(p.unit_price, m.mp) AS price1,
            coalesce(p.discount, m.md, 0.0) AS discount,
-           p.region, p.order_date
+           p.region, p.order_date{extras}
     FROM prepared p LEFT JOIN medians m ON p.product = m.product),
 gm AS (SELECT median(price1) AS g FROM filled),
 priced AS (
     SELECT f.order_id, f.product, f.category, f.qty, coalesce(f.price1, gm.g) AS unit_price,
-           f.discount, f.region, f.order_date
+           f.discount, f.region, f.order_date{extras}
     FROM filled f, gm),
 rev AS (
     SELECT *, round_even(((qty * unit_price) * (1.0 - discount / 100.0)) * 100.0, 0) / 100.0 AS revenue
     FROM priced),
 st AS (SELECT avg(revenue) + 3.0 * stddev_samp(revenue) AS threshold FROM rev)
-SELECT order_id, product, category, qty, unit_price, discount, region, order_date, revenue,
+SELECT order_id, product, category, qty, unit_price, discount, region, order_date{extras}, revenue,
        coalesce(revenue > st.threshold, false) AS is_fraud,
        CAST(month(order_date) AS INTEGER) AS order_month,
        CAST(hour(order_date) AS INTEGER) AS order_hour

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import HOUR_LABELS, hour_bin, hour_bin_order, money_sum, round_half_even
 from orderlens.operators.joins import join_small
+from orderlens.operators.periods import SKETCH_SIZE, quartiles_of
 from orderlens.operators.quantiles import approx_quantiles, exact_quantiles
 
 
@@ -107,12 +108,11 @@ def region_box_stats(clean: DataFrame, whisker: float = 1.5, method: str = "exac
     )
 
 
-def approx_region_box_stats(clean: DataFrame, accuracy: int = 1000) -> DataFrame:
+def approx_region_box_stats(clean: DataFrame) -> DataFrame:
     """Approximate revenue quartiles per region in one bounded-memory pass."""
     rows = clean.where(F.col("region").isNotNull() & F.col("revenue").isNotNull())
-    return approx_quantiles(rows, ["region"], "revenue", [0.25, 0.5, 0.75], ["q1", "median", "q3"], accuracy).select(
-        "region", F.col("n").cast("bigint").alias("n"), "q1", "median", "q3"
-    )
+    sketched = rows.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("revenue", SKETCH_SIZE).alias("sketch"))
+    return sketched.select("region", "n", *quartiles_of("sketch", "n"))
 
 
 def region_totals(clean: DataFrame) -> DataFrame:

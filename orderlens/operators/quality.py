@@ -8,9 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions import parse_number, parse_price, title_case
 from orderlens.operators.cleaning import DISCOUNT_CEILING, CleaningRun, QualityCheckError
 from orderlens.sources.orders import REQUIRED_COLUMNS
 
+PLACEHOLDER_REGION = "UNKNOWN"
+
 
 def quality_checks(clean: DataFrame, strict: bool = False) -> DataFrame:
     """Violations of the cleaning's post-conditions, and whether all pass.
@@ -45,8 +48,6 @@ def cleaning_audit(run: CleaningRun) -> DataFrame:
     parsed values before any fill.  The raw, deduplicated and prepared stages
     are each aggregated once.
     """
-    from orderlens.functions import parse_number
-
     raw_n = run.raw.agg(F.count(F.lit(1)).alias("n")).scalar()
     deduped = run.deduped
     kept = deduped.where(parse_number(F.col("qty")) > 0)
@@ -95,3 +96,28 @@ def conflicting_order_ids(raw: DataFrame) -> DataFrame:
         .where(F.col("distinct_rows") >= 2)
         .select("order_id", F.col("distinct_rows").cast("bigint"), F.col("total_rows").cast("bigint"))
     )
+
+
+def order_issue_log(raw: DataFrame) -> DataFrame:
+    """Every distinct raw row that the cleaning drops, repairs or fails on, with the reasons.
+
+    ``copies`` counts its occurrences.  ``issues`` lists, in this order, what is wrong;
+    ``outcome`` says what the cleaning does: it drops a row without a positive quantity,
+    is stopped by a price that is not positive, and repairs the rest.  Repeats collapse
+    before the shuffle, and texts are parsed once for each distinct row.
+    """
+    rows = raw.groupBy(*REQUIRED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    quantity, price, discount = parse_number("qty"), parse_price("unit_price"), parse_number("discount")
+    found = {
+        "repeated_row": F.col("copies") > 1,
+        "bad_qty": ~F.coalesce(quantity > 0, F.lit(False)),
+        "product_case": title_case(F.col("product")) != F.col("product"),
+        "unknown_region": F.col("region") == PLACEHOLDER_REGION,
+        "missing_price": price.isNull(),
+        "nonpositive_price": price <= 0,
+        "missing_discount": discount.isNull(),
+        "invalid_discount": discount > DISCOUNT_CEILING,
+    }
+    logged = rows.withColumn("issues", F.array_compact(F.array(*(F.when(wrong, name) for name, wrong in found.items()))))
+    outcome = F.when(F.array_contains("issues", "bad_qty"), "dropped").when(F.array_contains("issues", "nonpositive_price"), "blocking")
+    return logged.where(F.size("issues") > 0).withColumn("outcome", outcome.otherwise("repaired"))

@@ -24,7 +24,7 @@ from orderlens.operators.geo import order_points, region_markers
 from orderlens.operators.ranking import inventory_priority
 from orderlens.operators.summaries import product_summary
 from orderlens.plans.report import write_report
-from orderlens.sources.outputs import write_versioned
+from orderlens.sources.outputs import write_single_file, write_versioned
 
 # Keep leading and trailing spaces in text: they are part of product names.
 CSV_OPTIONS = {
@@ -40,12 +40,14 @@ def write_clean_orders(spark: SparkSession, clean: DataFrame, root: str) -> int:
     return write_versioned(spark, root, {"clean_orders": clean})["clean_orders"]
 
 
+def summary_csv_path(root: str) -> str:
+    """Where the summary CSV of an output folder lies."""
+    return f"{root.rstrip('/')}/product_summary.csv"
+
+
 def write_product_summary_csv(spark: SparkSession, clean: DataFrame, root: str) -> int:
-    """Write the product summary as one CSV file with a header row and no index column."""
-    summary = product_summary(clean).orderBy("product")
-    return write_versioned(spark, root, {"product_summary": summary}, fmt="csv", single_file={"product_summary"}, options=CSV_OPTIONS)[
-        "product_summary"
-    ]
+    """Write the product summary as one CSV file with a header row, in place of the earlier one."""
+    return write_single_file(spark, product_summary(clean).orderBy("product"), summary_csv_path(root), "csv", CSV_OPTIONS)
 
 
 def cleaning_job(spark: SparkSession, raw: DataFrame, root: str, **kwargs) -> tuple[CleaningRun, dict[str, int]]:
@@ -53,7 +55,7 @@ def cleaning_job(spark: SparkSession, raw: DataFrame, root: str, **kwargs) -> tu
     run = run_cleaning(raw, **kwargs)
     counts = {
         "clean_orders": write_clean_orders(spark, run.clean, f"{root}/clean_orders"),
-        "product_summary_csv": write_product_summary_csv(spark, run.clean, f"{root}/product_summary_csv"),
+        "product_summary_csv": write_product_summary_csv(spark, run.clean, root),
     }
     return run, counts
 
@@ -83,7 +85,10 @@ def map_job(spark: SparkSession, clean: DataFrame, coords: DataFrame, root: str)
 
 
 def inventory_job(spark: SparkSession, clean: DataFrame, root: str) -> int:
-    """Write the restock priority list in the report's inventory format."""
+    """Write the restock priority list as the inventory section of the report under ``root``.
+
+    The report's other sections stay as they are.
+    """
     return write_versioned(spark, root, {"inventory_priority": inventory_priority(clean)}, fmt="json", single_file={"inventory_priority"})[
         "inventory_priority"
     ]
@@ -121,7 +126,7 @@ def end_to_end(spark: SparkSession, raw: DataFrame, coords: DataFrame, root: str
     # The four writers only read the persisted clean rows: run them as
     # concurrent jobs so their small stages share the executors.
     with ThreadPoolExecutor(max_workers=4) as pool:
-        inventory = pool.submit(inventory_job, spark, clean, f"{root}/inventory_priority")
+        inventory = pool.submit(inventory_job, spark, clean, f"{root}/report")
         chart = pool.submit(chart_job, spark, clean, f"{root}/chart")
         layers = pool.submit(map_job, spark, clean, coords, f"{root}/map")
         report = pool.submit(report_job, spark, clean, f"{root}/report")
@@ -150,6 +155,7 @@ __all__ = [
     "inventory_job",
     "map_job",
     "report_job",
+    "summary_csv_path",
     "write_clean_orders",
     "write_product_summary_csv",
 ]

@@ -18,14 +18,18 @@ from orderlens.operators import cleaning as C
 from orderlens.operators import distributions as D
 from orderlens.operators import geo as G
 from orderlens.operators import insights as I
+from orderlens.operators import periods as PE
 from orderlens.operators import quality as Q
 from orderlens.operators import ranking as R
 from orderlens.operators import summaries as S
+from orderlens.operators import trends as TR
+from orderlens.plans import history as H
 from orderlens.plans import jobs as J
 from orderlens.plans import report as P
 from orderlens.plans.workspace import (
     clean_for,
     cleaning_for,
+    order_feed,
     output_root,
     raw_orders,
     region_coords,
@@ -33,7 +37,7 @@ from orderlens.plans.workspace import (
 )
 from orderlens.sources import generate as GEN
 from orderlens.sources.orders import missing_columns
-from orderlens.sources.outputs import latest_version, read_committed
+from orderlens.sources.outputs import read_committed, write_versioned
 
 
 # ------------------------------------------------------------- jobs
@@ -47,18 +51,17 @@ def clean_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_summary_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the product summary CSV; return its rows read back from the file."""
     clean = clean_for(spark, base_dir)
-    root = output_root(spark, base_dir, "product_summary_csv")
+    root = output_root(spark, base_dir, "clean_orders")
     J.write_product_summary_csv(spark, clean, root)
-    schema = P.SECTION_SCHEMAS["product_summary"]
-    return read_committed(spark, root, "product_summary", schema, fmt="csv", options=J.CSV_OPTIONS)
+    return spark.read.schema(P.SECTION_SCHEMAS["product_summary"]).options(**J.CSV_OPTIONS).csv(J.summary_csv_path(root))
 
 
 def inventory_priority(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the restock list as the report's inventory section; return it."""
     clean = clean_for(spark, base_dir)
-    root = output_root(spark, base_dir, "inventory_priority")
+    root = output_root(spark, base_dir, "report")
     J.inventory_job(spark, clean, root)
-    return read_committed(spark, root, "inventory_priority", P.SECTION_SCHEMAS["inventory_priority"], fmt="json")
+    return P.read_report_section(spark, root, "inventory_priority")
 
 
 def dashboard_chart_data(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,10 +97,10 @@ def read_report_section(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the product_summary section back from the newest report (written first if absent)."""
     root = output_root(spark, base_dir, "report")
     try:
-        latest_version(spark, root)
-    except FileNotFoundError:
+        return P.read_report_section(spark, root, "product_summary")
+    except P.ReportNotFoundError:
         J.report_job(spark, clean_for(spark, base_dir), root)
-    return P.read_report_section(spark, root, "product_summary")
+        return P.read_report_section(spark, root, "product_summary")
 
 
 def orders_page(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -440,3 +443,62 @@ def feed_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
     from orderlens.streaming import feed as FS
 
     return FS.feed_lateness(read_feed(spark, table_path(base_dir, "order_feed")))
+
+
+# ------------------------------------------------ months, periods and sources
+
+
+def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales totals for all subsets of region, category, product and calendar month."""
+    return TR.sales_cube(clean_for(spark, base_dir))
+
+
+def revenue_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each product's monthly revenue against the month and the year before."""
+    return TR.revenue_growth(clean_for(spark, base_dir))
+
+
+def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each product's units in the next three months, and a test on the last three."""
+    return TR.demand_forecast(clean_for(spark, base_dir))
+
+
+def period_revenue_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate revenue quartiles per region for every calendar month, quarter and year.
+
+    The sketches of days are written first; other periods can be read from them.
+    """
+    root = output_root(spark, base_dir, "revenue_sketches")
+    sketches = PE.daily_sketches(clean_for(spark, base_dir))
+    write_versioned(spark, root, {"daily_sketches": sketches})
+    return PE.period_quartiles(read_committed(spark, root, "daily_sketches", sketches.schema))
+
+
+def order_cluster_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order points counted in nested cells for each zoom level of the map."""
+    return G.order_cluster_levels(G.order_points(clean_for(spark, base_dir), region_coords(spark, base_dir)))
+
+
+def order_issue_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw orders that the cleaning drops, repairs or fails on, with the reasons."""
+    return Q.order_issue_log(raw_orders(spark, base_dir))
+
+
+def legacy_clean_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean orders of the older export, which has no discounts, with their sales channel."""
+    return H.clean_legacy_orders(spark.read.parquet(table_path(base_dir, "legacy_orders")))
+
+
+def channel_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue, orders and flagged orders per sales channel of the older export."""
+    return H.channel_summary(legacy_clean_orders(spark, base_dir))
+
+
+def order_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean orders of the batch export, the feed and the older export, as one written table."""
+    sources = {
+        "raw_orders": raw_orders(spark, base_dir),
+        "order_feed": order_feed(spark, base_dir),
+        "legacy_orders": H.with_discount(spark.read.parquet(table_path(base_dir, "legacy_orders"))),
+    }
+    return H.write_order_history(spark, sources, output_root(spark, base_dir, "order_history"))

@@ -465,7 +465,81 @@ SELECT r.bucket AS delay_bucket,
        CAST(r.records - coalesce(f.n, 0) AS BIGINT) AS redeliveries
 FROM r LEFT JOIN f ON r.bucket = f.bucket"""
 
+SALES_CUBE_SQL = over_clean(f"""
+SELECT region, category, product, month, {r2(MONEY)} AS total_revenue, {r2('sum(qty)')} AS total_qty,
+       CAST(count(*) AS BIGINT) AS order_count, CAST(count_if(is_fraud) AS BIGINT) AS fraud_count
+FROM (SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS month FROM clean)
+GROUP BY CUBE (region, category, product, month)
+HAVING (grouping(region) = 1 OR region IS NOT NULL) AND (grouping(category) = 1 OR category IS NOT NULL)
+   AND (grouping(product) = 1 OR product IS NOT NULL) AND (grouping(month) = 1 OR month IS NOT NULL)""")
+
+REVENUE_GROWTH_SQL = over_clean(f"""
+, months AS (
+    SELECT CAST(unnest(generate_series(date_trunc('month', min(order_date)), date_trunc('month', max(order_date)), INTERVAL 1 MONTH)) AS DATE) AS month
+    FROM clean),
+sold AS (
+    SELECT product, CAST(date_trunc('month', order_date) AS DATE) AS month, {MONEY} AS revenue
+    FROM clean WHERE product IS NOT NULL GROUP BY 1, 2),
+full_ AS (
+    SELECT p.product, m.month, coalesce(s.revenue, 0.0) AS revenue
+    FROM (SELECT DISTINCT product FROM sold) p CROSS JOIN months m LEFT JOIN sold s ON s.product = p.product AND s.month = m.month),
+lagged AS (
+    SELECT *, lag(revenue, 1) OVER w AS previous, lag(revenue, 12) OVER w AS year_ago
+    FROM full_ WINDOW w AS (PARTITION BY product ORDER BY month))
+SELECT product, month, revenue, previous, (revenue - previous) / nullif(previous, 0.0) * 100,
+       year_ago, (revenue - year_ago) / nullif(year_ago, 0.0) * 100
+FROM lagged""")
+
+_QTY, _PRICE, _DISCOUNT = num_sql("qty"), num_sql("unit_price"), num_sql("discount")
+ORDER_ISSUE_LOG_SQL = f"""
+WITH rows_ AS (
+    SELECT order_id, product, category, qty, unit_price, discount, region, order_date, CAST(count(*) AS BIGINT) AS copies
+    FROM raw_orders GROUP BY ALL),
+logged AS (
+    SELECT *, list_filter([
+        CASE WHEN copies > 1 THEN 'repeated_row' END,
+        CASE WHEN coalesce({_QTY} > 0, false) THEN NULL ELSE 'bad_qty' END,
+        CASE WHEN {title_sql('product')} <> product THEN 'product_case' END,
+        CASE WHEN region = 'UNKNOWN' THEN 'unknown_region' END,
+        CASE WHEN {_PRICE} IS NULL THEN 'missing_price' END,
+        CASE WHEN {_PRICE} <= 0 THEN 'nonpositive_price' END,
+        CASE WHEN {_DISCOUNT} IS NULL THEN 'missing_discount' END,
+        CASE WHEN {_DISCOUNT} > 100 THEN 'invalid_discount' END], lambda x: x IS NOT NULL) AS issues
+    FROM rows_)
+SELECT *, CASE WHEN list_contains(issues, 'bad_qty') THEN 'dropped'
+               WHEN list_contains(issues, 'nonpositive_price') THEN 'blocking' ELSE 'repaired' END AS outcome
+FROM logged WHERE len(issues) > 0"""
+
+_LEGACY = "(SELECT *, CAST(NULL AS VARCHAR) AS discount FROM legacy_orders)"
+LEGACY_CLEAN_ORDERS_SQL = clean_sql(_LEGACY, ", channel")
+CHANNEL_SUMMARY_SQL = f"""
+SELECT channel, {r2(MONEY)} AS total_revenue, CAST(count(*) AS BIGINT) AS order_count,
+       CAST(count_if(is_fraud) AS BIGINT) AS fraud_count
+FROM ({LEGACY_CLEAN_ORDERS_SQL}) GROUP BY channel"""
+
+_NINE = "order_id, product, category, qty, unit_price, discount, region, order_date, channel"
+_ALL_SOURCES = f"""(
+SELECT {_NINE}, ['raw_orders', 'order_feed', 'legacy_orders'][min(rank)] AS source FROM (
+    SELECT *, CAST(NULL AS VARCHAR) AS channel, 1 AS rank FROM raw_orders
+    UNION ALL BY NAME SELECT * EXCLUDE (feed_offset, ingested_at), CAST(NULL AS VARCHAR) AS channel, 2 AS rank FROM order_feed
+    UNION ALL BY NAME SELECT *, CAST(NULL AS VARCHAR) AS discount, 3 AS rank FROM legacy_orders)
+GROUP BY {_NINE})"""
+ORDER_HISTORY_SQL = f"""
+SELECT source, * EXCLUDE (source) FROM ({clean_sql(_ALL_SOURCES, ", channel, source")})"""
+
+ORDER_CLUSTER_LEVELS_SQL = f"""
+SELECT CAST(zoom AS INTEGER) AS zoom, CAST(floor(lat * 2 ** zoom / 180) AS BIGINT) AS cell_lat, CAST(floor(lon * 2 ** zoom / 180) AS BIGINT) AS cell_lon,
+       CAST(count(*) AS BIGINT) AS points, CAST(count_if(color = 'red') AS BIGINT) AS fraud_points, avg(lat) AS mean_lat, avg(lon) AS mean_lon
+FROM ({ORDER_POINTS_SQL}), range(5, 13) levels(zoom) GROUP BY ALL"""
+
 ORACLE_SQL: dict[str, str] = {
+    "sales_cube": SALES_CUBE_SQL,
+    "revenue_growth": REVENUE_GROWTH_SQL,
+    "order_issue_log": ORDER_ISSUE_LOG_SQL,
+    "legacy_clean_orders": LEGACY_CLEAN_ORDERS_SQL,
+    "channel_summary": CHANNEL_SUMMARY_SQL,
+    "order_history": ORDER_HISTORY_SQL,
+    "order_cluster_levels": ORDER_CLUSTER_LEVELS_SQL,
     "clean_orders": CLEAN_ORDERS_SQL,
     "product_summary_export": PRODUCT_SUMMARY_SQL,
     "inventory_priority": INVENTORY_PRIORITY_SQL,

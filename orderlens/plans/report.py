@@ -202,14 +202,14 @@ def write_report(spark: SparkSession, clean: DataFrame, root: str) -> dict[str,
 
 
 def read_report_section(spark: SparkSession, root: str, section: str) -> DataFrame:
-    """Read one section of the newest report with its original column types."""
+    """Read one section of the report as last written, with its original column types."""
     try:
-        version = latest_version(spark, root)
+        latest_version(spark, root)
+        if section not in SECTION_SCHEMAS:
+            raise UnknownSectionError(f"unknown section: {section!r}")
+        return read_committed(spark, root, section, SECTION_SCHEMAS[section], fmt="json")
     except NoCommittedVersionError as exc:
-        raise ReportNotFoundError(f"no data: no report under {root}") from exc
-    if section not in SECTION_SCHEMAS:
-        raise UnknownSectionError(f"unknown section: {section!r}")
-    return read_committed(spark, root, section, SECTION_SCHEMAS[section], fmt="json", version=version)
+        raise ReportNotFoundError(f"no data: no {section} under {root}") from exc
 
 
 __all__ = [

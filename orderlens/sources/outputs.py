@@ -100,14 +100,37 @@ def committed_versions(spark: SparkSession, root: str) -> DataFrame:
         raise
 
 
-def latest_version(spark: SparkSession, root: str) -> str:
-    """Id of the newest committed version under ``root``."""
-    row = committed_versions(spark, root).agg(F.max("version").alias("v")).first()
+def latest_version(spark: SparkSession, root: str, part: str | None = None) -> str:
+    """Id of the newest committed version under ``root``, or of the newest that holds ``part``."""
+    versions = committed_versions(spark, root)
+    if part is not None:
+        versions = versions.where(F.col("part") == part)
+    row = versions.agg(F.max("version").alias("v")).first()
     if row is None or row["v"] is None:
         raise NoCommittedVersionError(f"no committed output under {root}")
     return row["v"]
 
 
+def write_single_file(spark: SparkSession, df: DataFrame, path: str, fmt: str, options: Mapping[str, str] | None = None) -> int:
+    """Write a small table as one file at ``path``, in place of any earlier one; return the row count.
+
+    The file is written beside it and then renamed, so readers find the old or the new
+    one, and a run that stops leaves the old one.
+    """
+    seen, staging = Observation(f"rows_{uuid.uuid4().hex}"), f"{path}.{new_version_id()}"
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).coalesce(1).write.format(fmt).options(**(options or {})).save(staging)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(staging)
+    system = folder.getFileSystem(conf)
+    written = next(f.getPath() for f in system.listStatus(folder) if f.getPath().getName().startswith("part-"))
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(system.getUri(), conf).rename(written, system.makeQualified(hadoop.Path(path)), overwrite)
+    system.delete(folder, True)
+    return int(seen.get["rows"])
+
+
 def part_path(root: str, version: str, part: str) -> str:
     return f"{version_path(root, version)}/part={part}"
 
@@ -125,7 +148,7 @@ def read_committed(
 
     ``schema`` may be None only for formats that store one (Parquet).
     """
-    version = version or latest_version(spark, root)
+    version = version or latest_version(spark, root, part)
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)

@@ -58,20 +58,30 @@ def test_uncommitted_version_is_invisible(spark, scratch):
     assert read_committed(spark, root, "t", None).count() == 2
 
 
-def test_summary_csv_keeps_spaces_and_header(spark, clean, scratch):
+def test_summary_csv_is_one_file_that_each_export_replaces(spark, clean, scratch):
     root = os.path.join(scratch, "csv")
+    J.write_product_summary_csv(spark, clean.limit(5), root)
     J.write_product_summary_csv(spark, clean, root)
-    version = latest_version(spark, root)
-    folder = f"{root}/version={version}/part=product_summary"
-    files = [f for f in os.listdir(folder) if f.endswith(".csv")]
-    assert len(files) == 1
-    with open(os.path.join(folder, files[0]), encoding="utf-8") as fh:
-        header = fh.readline().strip()
-    assert header == "product,total_revenue,total_qty,avg_unit_price,fraud_count,order_count"
-    back = read_committed(spark, root, "product_summary", P.SECTION_SCHEMAS["product_summary"], fmt="csv", options=J.CSV_OPTIONS)
+    assert [name for name in os.listdir(root) if not name.startswith(".")] == ["product_summary.csv"]
+    with open(J.summary_csv_path(root), encoding="utf-8") as lines:
+        assert lines.readline().strip() == "product,total_revenue,total_qty,avg_unit_price,fraud_count,order_count"
+    back = spark.read.schema(P.SECTION_SCHEMAS["product_summary"]).options(**J.CSV_OPTIONS).csv(J.summary_csv_path(root))
     assert rows(back) == rows(J.product_summary(clean))
 
 
+def test_a_restock_run_renews_its_section_of_the_report(spark, clean, scratch):
+    root = os.path.join(scratch, "restock")
+    J.inventory_job(spark, clean, root)
+    assert rows(P.read_report_section(spark, root, "inventory_priority")) == rows(J.inventory_priority(clean))
+    with pytest.raises(P.ReportNotFoundError):
+        P.read_report_section(spark, root, "product_summary")
+    P.write_report(spark, clean, root)
+    some = clean.where("product < 'M'")
+    J.inventory_job(spark, some, root)
+    assert rows(P.read_report_section(spark, root, "inventory_priority")) == rows(J.inventory_priority(some))
+    assert rows(P.read_report_section(spark, root, "product_summary")) == rows(J.product_summary(clean))
+
+
 def test_pages_cover_every_row_once(spark, clean):
     total = clean.count()
     seen = []
