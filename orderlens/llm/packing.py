@@ -55,7 +55,7 @@ class WordTokenizer:
 
     There, white space always separates tokens, and so does the change from letters
     to closing marks.  Texts are therefore encoded by parts, each new part once.
-    The cache starts anew when it holds ``cache_words`` words.
+    The cache starts anew when it holds ``cache_words`` words, and with each task.
     """
 
     def __init__(self, path: str, cache_words: int = 1_000_000):
@@ -64,6 +64,10 @@ class WordTokenizer:
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._model = self._tokenizer.model
         self._limit = cache_words
+        self.forget()
+
+    def forget(self) -> None:
+        """Empty the cache."""
         self._words: dict[bytes, bytes] = {}
         self._parts: dict[bytes, bytes] = {b"": b""}
 
@@ -72,7 +76,7 @@ class WordTokenizer:
         codes, starts, distinct = word_codes(texts)
         distinct = distinct.cast(pa.large_binary()).to_pylist()
         if len(self._words) > self._limit:
-            self._words, self._parts = {}, {b"": b""}
+            self.forget()
         self._learn([word for word in distinct if word not in self._words])
         table = pa.array([self._words[word] for word in distinct], pa.large_binary())
         ids = table.take(pa.array(codes))
@@ -103,7 +107,7 @@ class WordTokenizer:
 
 @lru_cache(maxsize=2)
 def load(path: str) -> WordTokenizer:
-    """One tokenizer and cache for each file and Python worker."""
+    """One tokenizer for each file and Python worker."""
     return WordTokenizer(path)
 
 
@@ -144,6 +148,7 @@ def tokenize_pieces(
                 ],
                 names=[key, "piece", "start", "length", "token_ids"],
             )
+        tokenizer.forget()
 
     texts = docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("text"))
     schema = (

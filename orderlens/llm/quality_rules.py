@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.lineage import cut_lineage
+
 SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 5
@@ -189,13 +191,10 @@ def basic_failure(signals: str = "signals") -> Column:
 def good_documents(docs: DataFrame, text: str = "text", least: float = 0.5) -> DataFrame:
     """The documents that pass the basic checks and are good with probability ``least`` or more.
 
-    Signals are computed once to fit the votes and once to filter, which costs less
-    than storing or shuffling the texts.
+    Signals take far longer to compute than to store, so they are written once with the
+    documents, to the checkpoint folder.
     """
-    signalled = with_signals(docs, text, "__signals")
+    signalled = cut_lineage(with_signals(docs, text, "__signals"))
     model = fit_documents(signalled, "__signals")
     good = ~basic_failure("__signals") & (model.probability_of(votes("__signals")) >= least)
-    # Spark would move the filter below the signals and copy each into every place that
-    # reads it, which takes minutes to plan.  It moves no filter past a row number.
-    numbered = signalled.withColumn("__row", F.monotonically_increasing_id())
-    return numbered.where(good & (F.col("__row") >= 0)).drop("__signals", "__row")
+    return signalled.where(good).drop("__signals")

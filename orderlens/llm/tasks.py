@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import shutil
 import tempfile
 from collections.abc import Callable, Iterator
@@ -33,9 +35,26 @@ def ship_package(spark: SparkSession) -> None:
     _ship(spark.sparkContext.applicationId)
 
 
+def release_memory() -> None:
+    """Give unused memory back to the system.
+
+    Spark keeps Python workers for later tasks; what an idle one holds is lacking elsewhere.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType | str
 ) -> DataFrame:
-    """``rows.mapInArrow(function, schema)`` with the package at hand."""
+    """``rows.mapInArrow(function, schema)`` with the package at hand, on workers that end small."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
