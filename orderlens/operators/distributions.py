@@ -2,7 +2,8 @@
 
 Grids are built per product by exploding a short, bounded list (the observed
 months, or the three hour bins) instead of joining two tables without a key,
-so the grid grows only with the number of products.
+so the grid grows only with the number of products.  The sums behind a grid are
+stored, so the orders are read once.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import HOUR_LABELS, hour_bin, hour_bin_order, money_sum, round_half_even
 from orderlens.operators.joins import join_small
+from orderlens.operators.lineage import cut_lineage
 from orderlens.operators.periods import SKETCH_SIZE, quartiles_of
 from orderlens.operators.quantiles import approx_quantiles, exact_quantiles
 
@@ -22,9 +24,9 @@ from orderlens.operators.quantiles import approx_quantiles, exact_quantiles
 def monthly_pivot(clean: DataFrame) -> DataFrame:
     """Revenue per (month of year, product) on the full grid of observed months and products; gaps are 0."""
     rows = clean.where(F.col("product").isNotNull())
-    sums = rows.groupBy("order_month", "product").agg(money_sum("revenue").alias("revenue"))
-    months = rows.agg(F.sort_array(F.collect_set("order_month")).alias("m")).scalar()
-    grid = rows.select("product").distinct().select("product", F.explode(months).alias("order_month"))
+    sums = cut_lineage(rows.groupBy("order_month", "product").agg(money_sum("revenue").alias("revenue")))
+    months = sums.agg(F.sort_array(F.collect_set("order_month")).alias("m")).scalar()
+    grid = sums.select("product").distinct().select("product", F.explode(months).alias("order_month"))
     return (
         grid.join(sums, ["order_month", "product"], "left")
         .select(
@@ -38,8 +40,8 @@ def monthly_pivot(clean: DataFrame) -> DataFrame:
 def heatmap_pivot(clean: DataFrame, labels: Sequence[str] = HOUR_LABELS) -> DataFrame:
     """Mean revenue per product and hour bin, every bin present, gaps 0; ``bin_order`` 1..3."""
     rows = clean.where(F.col("product").isNotNull()).withColumn("hour_bin", hour_bin(F.col("order_hour")))
-    means = rows.groupBy("product", "hour_bin").agg((money_sum("revenue") / F.count(F.lit(1))).alias("revenue"))
-    grid = rows.select("product").distinct().select(
+    means = cut_lineage(rows.groupBy("product", "hour_bin").agg((money_sum("revenue") / F.count(F.lit(1))).alias("revenue")))
+    grid = means.select("product").distinct().select(
         "product", F.explode(F.array(*[F.lit(x) for x in labels])).alias("hour_bin")
     )
     return grid.join(means, ["product", "hour_bin"], "left").select(
@@ -146,4 +148,4 @@ def region_positions(clean: DataFrame) -> DataFrame:
 def region_fraud_points(clean: DataFrame) -> DataFrame:
     """Each flagged order's revenue at its region's position on the box-plot axis."""
     flagged = clean.where(F.col("is_fraud") & F.col("region").isNotNull()).select("order_id", "region", "revenue")
-    return join_small(flagged, region_positions(clean), "region").select("order_id", "region", "position", "revenue")
+    return join_small(flagged, cut_lineage(region_positions(clean)), "region").select("order_id", "region", "position", "revenue")

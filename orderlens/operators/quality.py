@@ -42,45 +42,31 @@ def quality_checks(clean: DataFrame, strict: bool = False) -> DataFrame:
 def cleaning_audit(run: CleaningRun) -> DataFrame:
     """One row per count the cleaning reports at its stages.
 
-    ``duplicates_removed`` and ``bad_qty_removed`` compare stage row counts;
-    product variety is measured on the positive-quantity rows before and after
-    title case; ``missing_prices`` and ``invalid_discounts`` are measured on
-    parsed values before any fill.  The raw, deduplicated and prepared stages
-    are each aggregated once.
+    Product variety is measured on the rows with a positive quantity, before and after
+    title case; missing prices and invalid discounts are those of these rows before any
+    fill.  The raw rows are read and deduplicated once, then counted per product; what is
+    left is one row for each product.
     """
-    raw_n = run.raw.agg(F.count(F.lit(1)).alias("n")).scalar()
-    deduped = run.deduped
-    kept = deduped.where(parse_number(F.col("qty")) > 0)
-    dd = deduped.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(parse_number(F.col("qty")) > 0).alias("kept"),
+    rows = run.raw.groupBy(*run.raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    kept = F.coalesce(parse_number("qty") > 0, F.lit(False))
+    counts = rows.groupBy("product").agg(
+        F.sum(F.col("_copies") - 1).alias("duplicates_removed"),
+        F.count_if(~kept).alias("bad_qty_removed"),
+        F.count_if(kept).alias("kept"),
+        F.count_if(kept & (F.col("region") == PLACEHOLDER_REGION)).alias("unknown_regions"),
+        F.count_if(kept & parse_price("unit_price").isNull()).alias("missing_prices"),
+        F.count_if(kept & (parse_number("discount") > DISCOUNT_CEILING)).alias("invalid_discounts"),
     )
-    dedup_n = dd.select("n").scalar()
-    kept_n = dd.select("kept").scalar()
-    before = kept.agg(
-        (F.count_distinct("product") + F.max(F.col("product").isNull().cast("int"))).alias("v"),
-        F.count_if(F.col("region") == F.lit("UNKNOWN")).alias("u"),
-    )
-    prep = run.prepared.agg(
-        (F.count_distinct("product") + F.max(F.col("product").isNull().cast("int"))).alias("after"),
-        F.count_if(F.col("unit_price").isNull()).alias("missing"),
-    )
-    invalid = kept.agg(F.count_if(parse_number(F.col("discount")) > DISCOUNT_CEILING).alias("x")).scalar()
-    fraud = run.clean.agg(F.count_if(F.col("is_fraud")).alias("f")).scalar()
-    zero = F.lit(0)
-    metrics = [
-        ("duplicates_removed", raw_n - dedup_n),
-        ("bad_qty_removed", dedup_n - kept_n),
-        ("products_before", F.coalesce(before.select("v").scalar(), zero)),
-        ("products_after", F.coalesce(prep.select("after").scalar(), zero)),
-        ("unknown_regions", F.coalesce(before.select("u").scalar(), zero)),
-        ("missing_prices", F.coalesce(prep.select("missing").scalar(), zero)),
-        ("invalid_discounts", F.coalesce(invalid, zero)),
-        ("fraud_count", F.coalesce(fraud, zero)),
-    ]
-    one = run.clean.sparkSession.range(1)
-    rows = F.array(*[F.struct(F.lit(name).alias("metric"), value.cast("bigint").alias("value")) for name, value in metrics])
-    return one.select(F.explode(rows).alias("m")).select("m.metric", "m.value")
+    summed = ("duplicates_removed", "bad_qty_removed", "unknown_regions", "missing_prices", "invalid_discounts")
+    # In a struct, a missing product counts as a value too.
+    names = F.when(F.col("kept") > 0, F.struct(title_case(F.col("product"))))
+    found = counts.agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in summed),
+        F.count_if(F.col("kept") > 0).alias("products_before"),
+        F.count_distinct(names).alias("products_after"),
+    ).withColumn("fraud_count", run.clean.agg(F.count_if("is_fraud")).scalar())
+    metrics = F.array(*(F.struct(F.lit(name).alias("metric"), F.col(name).cast("bigint").alias("value")) for name in found.columns))
+    return found.select(F.inline(metrics))
 
 
 def conflicting_order_ids(raw: DataFrame) -> DataFrame:

@@ -77,17 +77,18 @@ def product_extremes(clean: DataFrame) -> DataFrame:
 
 def region_extremes(clean: DataFrame) -> DataFrame:
     """Top region with its share of all revenue (null regions included in the total) and bottom region."""
-    sums = _group_revenue(clean, "region")
-    hi, lo = _argmax(sums, "region", "revenue")
-    total = clean.agg(F.coalesce(money_sum("revenue"), F.lit(0.0)).alias("t")).scalar()
+    sums = clean.groupBy("region").agg(money_sum("revenue").alias("_all")).withColumn("revenue", F.when(F.col("region").isNotNull(), F.col("_all")))
+    # Orders without a region only count in the total: a null place in the order is passed over.
+    place = lambda value: F.when(F.col("region").isNotNull(), F.struct(value.alias("v"), "region"))
     return sums.agg(
-        hi.alias("top_region"),
+        F.min_by("region", place(-F.col("revenue"))).alias("top_region"),
         F.max("revenue").alias("_top"),
-        lo.alias("bottom_region"),
-        F.count(F.lit(1)).alias("_n"),
+        F.min_by("region", place(F.col("revenue"))).alias("bottom_region"),
+        F.count("region").alias("_n"),
+        money_sum("_all").alias("_total"),
     ).where(F.col("_n") > 0).select(
         "top_region",
-        F.when(total > 0, F.col("_top") / total * F.lit(100.0)).otherwise(F.lit(0.0)).alias("top_share_pct"),
+        F.when(F.col("_total") > 0, F.col("_top") / F.col("_total") * F.lit(100.0)).otherwise(F.lit(0.0)).alias("top_share_pct"),
         "bottom_region",
     )
 
@@ -99,6 +100,12 @@ def top_fraud_region(clean: DataFrame) -> DataFrame:
         .groupBy("region")
         .agg(F.count(F.lit(1)).alias("fraud_count"))
     )
+    return most_flagged(counts)
+
+
+def most_flagged(counts: DataFrame) -> DataFrame:
+    """The region with the largest ``fraud_count``, if any is above 0."""
+    counts = counts.where(F.col("region").isNotNull() & (F.col("fraud_count") > 0))
     hi, _ = _argmax(counts, "region", "fraud_count")
     return counts.agg(hi.alias("region"), F.max("fraud_count").alias("fraud_count"), F.count(F.lit(1)).alias("_n")).where(
         F.col("_n") > 0
