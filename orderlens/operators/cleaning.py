@@ -179,7 +179,6 @@ class CleaningRun:
     """
 
     raw: DataFrame
-    deduped: DataFrame
     prepared: DataFrame
     product_stats: DataFrame
     global_median_price: float | None
@@ -269,6 +268,20 @@ def global_price_median(prepared: DataFrame, product_stats: DataFrame, method: s
     return median, still.count()
 
 
+def fill_missing(prepared: DataFrame, medians: DataFrame, global_median: float | None) -> DataFrame:
+    """Fill prices and discounts with their product's median, then with the given median and no discount.
+
+    ``medians`` is a stored table of ``product``, ``median_price`` and ``median_discount``,
+    which stay as columns.
+    """
+    return _join_per_product(prepared, medians).withColumns(
+        {
+            "unit_price": F.coalesce("unit_price", "median_price", F.lit(global_median).cast("double")),
+            "discount": F.coalesce("discount", "median_discount", F.lit(DISCOUNT_FALLBACK)),
+        }
+    )
+
+
 def run_cleaning(
     raw: DataFrame,
     *,
@@ -285,21 +298,12 @@ def run_cleaning(
     prepared rows are persisted once and reused by every later step.
     """
     orders = load_orders(raw)
-    deduped = dedupe_rows(orders)
     prepared = prepare_orders(orders).persist(StorageLevel.MEMORY_AND_DISK)
     stats_pp = product_statistics(prepared, method, accuracy)
     g_median, still_missing = global_price_median(prepared, stats_pp, method, accuracy)
 
     fill = stats_pp.select("product", "median_price", "median_discount")
-    filled = _join_per_product(prepared, fill).withColumns(
-        {
-            "unit_price": F.coalesce(
-                F.col("unit_price"), F.col("median_price"), F.lit(g_median).cast("double")
-            ),
-            "discount": F.coalesce(F.col("discount"), F.col("median_discount"), F.lit(DISCOUNT_FALLBACK)),
-        }
-    )
-    with_revenue = order_revenue(filled)
+    with_revenue = order_revenue(fill_missing(prepared, fill, g_median))
     moments = with_revenue.agg(
         F.count(F.lit(1)).alias("row_count"),
         F.avg("revenue").alias("mean_revenue"),
@@ -328,7 +332,6 @@ def run_cleaning(
     clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
     return CleaningRun(
         raw=orders,
-        deduped=deduped,
         prepared=prepared,
         product_stats=stats_pp,
         global_median_price=g_median,

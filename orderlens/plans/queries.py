@@ -29,6 +29,7 @@ from orderlens.plans import report as P
 from orderlens.plans.workspace import (
     clean_for,
     cleaning_for,
+    feed_root,
     order_feed,
     output_root,
     raw_orders,
@@ -398,15 +399,12 @@ def approx_clean_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------ streaming
 
 
-def _feed_root(spark: SparkSession, base_dir: str, job: str) -> str:
-    return output_root(spark, base_dir, f"streams/{job}")
-
-
-def _feed_view(spark: SparkSession, base_dir: str, job: str, view: str) -> DataFrame:
+def _feed_view(spark: SparkSession, base_dir: str, view: str) -> DataFrame:
+    """A view of the feed's clean orders; all views share one stream, which first takes in what is new."""
     from orderlens.streaming import feed as FS
 
-    root = _feed_root(spark, base_dir, job)
-    FS.run_feed_outputs(spark, table_path(base_dir, "order_feed"), root, {view: FS.FEED_VIEWS[view]})
+    root = feed_root(spark, base_dir, "clean")
+    FS.run_feed_outputs(spark, table_path(base_dir, "order_feed"), root, FS.FEED_VIEWS)
     return FS.read_feed_view(spark, root, view)
 
 
@@ -414,22 +412,22 @@ def feed_dedupe_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming: one row per distinct feed record with its first delivery."""
     from orderlens.streaming import feed as FS
 
-    return FS.run_feed_dedupe(spark, table_path(base_dir, "order_feed"), _feed_root(spark, base_dir, "dedupe"))
+    return FS.run_feed_dedupe(spark, table_path(base_dir, "order_feed"), feed_root(spark, base_dir, "dedupe"))
 
 
 def feed_clean_orders_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming: the clean orders of everything delivered on the feed so far."""
-    return _feed_view(spark, base_dir, "clean_orders", "clean_orders")
+    return _feed_view(spark, base_dir, "clean_orders")
 
 
 def feed_product_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming: the product summary over the feed's clean orders."""
-    return _feed_view(spark, base_dir, "product_summary", "product_summary")
+    return _feed_view(spark, base_dir, "product_summary")
 
 
 def feed_hourly_revenue_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming: revenue per product in hourly windows of order time, late records included."""
-    return _feed_view(spark, base_dir, "hourly_revenue", "hourly_revenue")
+    return _feed_view(spark, base_dir, "hourly_revenue")
 
 
 def category_summary(spark: SparkSession, base_dir: str) -> DataFrame:

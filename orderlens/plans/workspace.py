@@ -53,6 +53,19 @@ def output_root(spark: SparkSession, base_dir: str, job: str) -> str:
     return f"{shared_dir(spark)}/orderlens-outputs/{dataset_tag(spark, base_dir)}/{job}"
 
 
+def feed_root(spark: SparkSession, base_dir: str, job: str) -> str:
+    """Stable folder for the state and outputs of a stream over the order feed.
+
+    It depends on the feed alone.  A folder of files keeps its place when files arrive, so
+    streams go on from where they were; a feed that is one file is read anew once replaced.
+    """
+    path = table_path(base_dir, "order_feed")
+    files = spark.read.format("binaryFile").load(path)
+    replaced = files.where(F.col("path").endswith("/order_feed.parquet")).select("modificationTime", "length").first()
+    tag = hashlib.sha1(f"{path}|{replaced and tuple(replaced)}".encode("utf-8")).hexdigest()[:12]
+    return f"{shared_dir(spark)}/orderlens-outputs/feed-{tag}/{job}"
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 

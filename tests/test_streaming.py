@@ -6,10 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators.cleaning import clean_orders
+from orderlens.operators.cleaning import QualityCheckError, clean_orders
 from orderlens.operators.summaries import product_summary
+from orderlens.plans.workspace import feed_root
 from orderlens.sources.orders import read_feed
 from orderlens.streaming import feed as FS
+from orderlens.streaming import state
+from orderlens.streaming.batches import read_batches
+from tests.edge_rows import edge_frame, row
 
 
 def rows(df):
@@ -65,11 +69,52 @@ def test_clean_stream_equals_batch_cleaning(spark, sample_dir, feed_parts, scrat
     assert rows(FS.read_feed_view(spark, root, "clean_orders")) == rows(batch)
 
 
+def test_a_batch_adds_to_the_state_without_reading_earlier_ones(spark, sample_dir, feed_parts, scratch):
+    _, paths = feed_parts
+    staged, root = os.path.join(scratch, "feed-growing"), os.path.join(scratch, "clean-growing")
+    os.makedirs(staged)
+    seen = None
+    for number, path in enumerate(paths):
+        os.link(path, os.path.join(staged, os.path.basename(path)))
+        FS.run_feed_outputs(spark, staged, root, {"clean_orders": FS.FEED_VIEWS["clean_orders"]})
+        arrived = spark.read.parquet(*paths[: number + 1]).select(*FS.ORDER_COLUMNS)
+        assert rows(FS.read_feed_view(spark, root, "clean_orders")) == rows(clean_orders(arrived))
+        logged = read_batches(spark, f"{root}/orders", "order_id string").groupBy("_batch_id").count().where("count > 0")
+        new = arrived.distinct().count() - (seen or 0)
+        seen = arrived.distinct().count()
+        assert logged.count() == number + 1
+        assert logged.orderBy(F.desc("_batch_id")).first()["count"] <= new
+
+
+def test_a_repeated_batch_counts_once(spark, scratch):
+    root = os.path.join(scratch, "clean-repeated")
+    for _ in range(2):
+        state.absorb(spark, root, edge_frame(spark), 0)
+    assert rows(state.clean_feed(spark, root)) == rows(clean_orders(edge_frame(spark)))
+
+
+def test_state_without_orders_and_with_a_bad_price(spark, scratch):
+    root = os.path.join(scratch, "clean-bad-price")
+    assert state.clean_feed(spark, root).count() == 0
+    state.absorb(spark, root, edge_frame(spark, [row("B1", "Phone", "1", "0", "5", "North")]), 0)
+    with pytest.raises(QualityCheckError):
+        state.clean_feed(spark, root)
+
+
+def test_streams_resume_when_a_file_arrives(spark, feed_parts, scratch):
+    _, paths = feed_parts
+    base = os.path.join(scratch, "growing-tables")
+    os.makedirs(os.path.join(base, "order_feed.parquet"))
+    roots = set()
+    for path in paths[:2]:
+        os.link(path, os.path.join(base, "order_feed.parquet", os.path.basename(path)))
+        roots.add(feed_root(spark, base, "clean"))
+    assert len(roots) == 1
+
+
 def test_hourly_windows(spark):
     import datetime as dt
 
-    from tests.edge_rows import edge_frame, row
-
     late = [row("H1", "Phone", "1", "10", "0", "North", when=dt.datetime(2023, 1, 1, 9, 59)),
             row("H2", "Phone", "1", "20", "0", "North", when=dt.datetime(2023, 1, 1, 9, 0)),
             row("H3", "Phone", "1", "30", "0", "North", when=dt.datetime(2023, 1, 1, 10, 0))]
