@@ -105,6 +105,31 @@ def revenue_growth(clean: DataFrame) -> DataFrame:
     )
 
 
+def revenue_change_drivers(clean: DataFrame) -> DataFrame:
+    """Each product's revenue change against the month before, split by what caused it.
+
+    First the units change at the old price and discount, then the list price, then the
+    discount, so the three effects sum to the change.  If either month has no orders,
+    all of the change counts as one of units.
+    """
+    sums = F.struct(F.sum("qty").alias("units"), F.sum(F.col("qty") * F.col("unit_price")).alias("gross"), money_sum("revenue").alias("net"))
+    months = _by_product(clean, sums)
+    rows = months.select("*", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month")).where("month > first")
+    rows = rows.select("product", "month", F.element_at("months", F.col("month")).alias("now"), F.element_at("months", F.add_months("month", -1)).alias("old"))
+    both = F.col("now").isNotNull() & F.col("old").isNotNull()
+    net = lambda when: F.coalesce(F.col(f"{when}.net"), F.lit(0.0))
+    price = lambda when: F.try_divide(F.col(f"{when}.gross"), F.col(f"{when}.units"))
+    share = lambda when: F.try_divide(F.col(f"{when}.net"), F.col(f"{when}.gross"))
+    units, change = F.col("now.units"), net("now") - net("old")
+    effects = {
+        "revenue_change": change,
+        "units_effect": F.when(both, (units - F.col("old.units")) * price("old") * share("old")).otherwise(change),
+        "price_effect": F.when(both, units * (price("now") - price("old")) * share("old")).otherwise(0.0),
+        "discount_effect": F.when(both, units * price("now") * (share("now") - share("old"))).otherwise(0.0),
+    }
+    return rows.select("product", "month", *(round_half_even(effect, 2).alias(name) for name, effect in effects.items()))
+
+
 def _predictions(months: DataFrame, start: int, weights: Sequence[float]) -> DataFrame:
     """Units expected in the months from ``start`` after the last one, for each weight of last year's month.
 

@@ -21,6 +21,7 @@ from orderlens.operators import insights as I
 from orderlens.operators import periods as PE
 from orderlens.operators import quality as Q
 from orderlens.operators import ranking as R
+from orderlens.operators import review as RV
 from orderlens.operators import summaries as S
 from orderlens.operators import trends as TR
 from orderlens.plans import history as H
@@ -500,3 +501,33 @@ def order_history(spark: SparkSession, base_dir: str) -> DataFrame:
         "legacy_orders": H.with_discount(spark.read.parquet(table_path(base_dir, "legacy_orders"))),
     }
     return H.write_order_history(spark, sources, output_root(spark, base_dir, "order_history"))
+
+
+# ------------------------------------------------------------------ reviews
+
+
+def fraud_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flagged orders ranked for review, with what made each one large."""
+    return RV.fraud_review(clean_for(spark, base_dir))
+
+
+def name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products and regions that reports count apart because of case or white space."""
+    return RV.name_variants(clean_for(spark, base_dir))
+
+
+def revenue_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each region's daily revenue, marked where it departs from the four weeks before."""
+    return RV.revenue_alerts(clean_for(spark, base_dir))
+
+
+def revenue_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue changes of each product, split into units, list price and discount."""
+    return TR.revenue_change_drivers(clean_for(spark, base_dir))
+
+
+def revenue_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each day's revenue had arrived by its end and over the next ten days."""
+    from orderlens.streaming import feed as FS
+
+    return FS.revenue_completeness(order_feed(spark, base_dir))
