@@ -3,9 +3,10 @@
 ``frequent_phrases`` mines by Toivonen's method.  Single words are counted over all texts.
 A sample proposes longer phrases that look frequent, with a threshold low enough to miss
 few.  A full pass then counts, exactly, the proposed phrases and their negative border:
-those that are not proposed although all shorter phrases in them are.  If some of the border turn out frequent, longer phrases
-around them may be as well, and a further pass counts these, until nothing new is found.
-Every frequent phrase is therefore counted over all texts, whatever the sample held.
+those that are not proposed although all shorter phrases in them are.  If some of the
+border turn out frequent, longer phrases around them may be as well.  A further pass counts
+these, and at once all still longer ones that they could be part of, so nothing is left
+after it.  Every frequent phrase is therefore counted over all texts, whatever the sample held.
 
 What is proposed goes to the tasks as a bit for the hash of each phrase, in a table of
 fixed size.  Two phrases on one bit only cause phrases to be counted in vain.
@@ -100,8 +101,10 @@ def _has(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def count_phrases(texts: pa.Array, known: np.ndarray | None, before: np.ndarray | None, longest: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """Phrases and their numbers in some texts: all whose two parts short of one word are known.
 
-    Phrases that were counted by the table ``before`` are left out.  Without such a table,
-    single words are counted, and their sum under the empty phrase.
+    ``before`` is the table of an earlier pass, whose phrases are left out.  After such a
+    pass, what is counted now may be part of longer phrases too.  If ``before`` is empty,
+    only known parts count.  Without such a table, single words are counted, and their sum
+    under the empty phrase.
     """
     codes, left, words = _words(texts)
     if before is None:
@@ -109,14 +112,18 @@ def count_phrases(texts: pa.Array, known: np.ndarray | None, before: np.ndarray
         yield words, np.bincount(codes, minlength=len(words))
         return
     single = hashes = word_hashes(words)[codes]
+    further = bool(before.any())
+    added = np.zeros(len(codes), bool)
     for length in range(2, longest + 1):
         # Both parts are known where one starts and where the next word starts.
-        proposed = _has(known, hashes)
+        proposed = _has(known, hashes) | added
         places = np.flatnonzero(proposed[:-1] & proposed[1:] & (left[:-1] >= length))
         if not len(places):
             return
         counted = _has(before, hashes)
         new = places[~(counted[places] & counted[places + 1])]
+        added = np.zeros(len(codes), bool)
+        added[new] = further
         if len(new):
             ids = codes[new].astype(np.int64)
             for i in range(1, length):
@@ -153,15 +160,13 @@ def _counts(docs: DataFrame, known: np.ndarray | None, before: np.ndarray | None
     )
 
 
-def _closed(docs: DataFrame, least: float, longest: int, known: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-    """All phrases of two or more words that occur ``least`` times, by passes that end when none adds to what is known."""
-    found, before = None, np.zeros_like(known)
-    while True:
-        counted = _counts(docs, known, before, longest, least)
-        found = counted if found is None else found.unionByName(counted)
-        before, known = known, known | _places(counted)
-        if (known == before).all():
-            return found, known
+def _closed(docs: DataFrame, least: float, longest: int, known: np.ndarray) -> DataFrame:
+    """All phrases of two or more words that occur ``least`` times, whatever of them is known."""
+    found = _counts(docs, known, np.zeros_like(known), longest, least)
+    grown = known | _places(found)
+    if (grown == known).all():
+        return found
+    return found.unionByName(_counts(docs, grown, known, longest, least))
 
 
 def frequent_phrases(
@@ -178,8 +183,9 @@ def frequent_phrases(
     """
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     words = _counts(texts, None, None, longest, least)
-    _, proposed = _closed(texts.sample(sample, seed=7), max(2.0, EASED * sample * least), longest, _places(words))
-    return words.unionByName(_closed(texts, least, longest, proposed)[0])
+    single = _places(words)
+    sampled = _closed(texts.sample(sample, seed=7), max(2.0, EASED * sample * least), longest, single)
+    return words.unionByName(_closed(texts, least, longest, single | _places(sampled)))
 
 
 def collocations(phrases: DataFrame, top: int = 2000) -> DataFrame:
