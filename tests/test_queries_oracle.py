@@ -80,7 +80,10 @@ ODD_QUERIES = [
     "insights",
     "recommendations",
     "region_markers",
+    "region_extremes",
     "feed_dedupe_stream",
+    "feed_clean_orders_stream",
+    "feed_product_summary_stream",
 ]
 
 
