@@ -72,3 +72,12 @@ def test_approx_quantiles_rank_error(spark):
     r = approx_quantiles(df, [], "v", [0.5], ["m"], accuracy=1000).first()
     assert r.n == 10000
     assert abs(values.index(r.m) - 0.5 * 9999) <= 0.01 * 10000
+
+
+def test_values_are_not_kept_in_memory(spark, monkeypatch):
+    def persist(*args):
+        raise AssertionError("the values of a group may not fit")
+
+    df = spark.range(20_001).select(F.lit("hot").alias("g"), (F.col("id") * 7919 % 20_001).cast("double").alias("v"))
+    monkeypatch.setattr(type(df), "persist", persist)
+    assert exact_quantiles(df, ["g"], "v", [0.25, 0.5], ["q1", "med"]).first()[2:] == (5000.0, 10000.0)
