@@ -136,3 +136,11 @@ def test_outlier_is_flagged_strictly_above_threshold(spark):
     clean = by_id(C.clean_orders(edge_frame(spark, rows)))
     assert clean["BIG"].is_fraud is True
     assert sum(r.is_fraud for r in clean.values()) == 1
+
+
+def test_cleaning_leaves_no_rows_in_memory(spark):
+    held = lambda: set(spark.sparkContext._jsc.sc().getPersistentRDDs().keySet().mkString(",").split(","))
+    before = held()
+    run = C.run_cleaning(edge_frame(spark))
+    assert run.clean.count() == 6
+    assert held() <= before
