@@ -127,7 +127,7 @@ def region_totals(clean: DataFrame) -> DataFrame:
 
 def region_revenue_tiers(clean: DataFrame) -> DataFrame:
     """Tier each region by its revenue total among all totals: green <= Q1, red >= Q3, else orange."""
-    totals = region_totals(clean)
+    totals = cut_lineage(region_totals(clean))
     q = exact_quantiles(totals, [], "total_revenue", [0.25, 0.75], ["q25", "q75"])
     q25 = q.select("q25").scalar()
     q75 = q.select("q75").scalar()

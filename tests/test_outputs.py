@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators.cleaning import run_cleaning
+from orderlens.operators.distributions import region_revenue_tiers
 from orderlens.plans import jobs as J
 from orderlens.plans import report as P
 from orderlens.sources.orders import read_orders
@@ -122,3 +123,11 @@ def test_end_to_end_outputs_equal_their_queries(spark, sample_dir, scratch):
     assert counts["heatmap_pivot"] == D.heatmap_pivot(clean).count()
     markers = read_committed(spark, f"{root}/map", "region_markers", None)
     assert rows(markers) == rows(G.region_markers(clean, coords))
+
+
+def test_region_tiers_read_the_orders_once(spark, tmp_path):
+    orders = spark.createDataFrame([("North", 10.0), ("South", 20.0), ("East", 30.0)], "region string, revenue double")
+    orders.write.parquet(f"{tmp_path}/orders")
+    tiers = region_revenue_tiers(spark.read.parquet(f"{tmp_path}/orders"))
+    assert not tiers.inputFiles()
+    assert rows(tiers.select("region", "tier")) == [("East", "red"), ("North", "green"), ("South", "orange")]
