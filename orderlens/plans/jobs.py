@@ -24,7 +24,7 @@ from orderlens.operators.geo import order_points, region_markers
 from orderlens.operators.ranking import inventory_priority
 from orderlens.operators.summaries import product_summary
 from orderlens.plans.report import write_report
-from orderlens.sources.outputs import write_single_file, write_versioned
+from orderlens.sources.outputs import new_version_id, read_committed, write_single_file, write_versioned
 
 # Keep leading and trailing spaces in text: they are part of product names.
 CSV_OPTIONS = {
@@ -51,12 +51,15 @@ def write_product_summary_csv(spark: SparkSession, clean: DataFrame, root: str)
 
 
 def cleaning_job(spark: SparkSession, raw: DataFrame, root: str, **kwargs) -> tuple[CleaningRun, dict[str, int]]:
-    """Clean raw orders (strict quality checks), write the clean table and the summary CSV."""
+    """Clean raw orders (strict quality checks), write the clean table and the summary CSV.
+
+    The clean rows of the returned run are read from the table as written.
+    """
     run = run_cleaning(raw, **kwargs)
-    counts = {
-        "clean_orders": write_clean_orders(spark, run.clean, f"{root}/clean_orders"),
-        "product_summary_csv": write_product_summary_csv(spark, run.clean, root),
-    }
+    folder, version, schema = f"{root}/clean_orders", new_version_id(), run.clean.schema
+    counts = write_versioned(spark, folder, {"clean_orders": run.clean}, version=version)
+    run.clean = read_committed(spark, folder, "clean_orders", schema, version=version)
+    counts["product_summary_csv"] = write_product_summary_csv(spark, run.clean, root)
     return run, counts
 
 
@@ -123,7 +126,7 @@ def end_to_end(spark: SparkSession, raw: DataFrame, coords: DataFrame, root: str
     """
     run, counts = cleaning_job(spark, raw, root, **kwargs)
     clean = run.clean
-    # The four writers only read the persisted clean rows: run them as
+    # The four writers only read the written clean rows: run them as
     # concurrent jobs so their small stages share the executors.
     with ThreadPoolExecutor(max_workers=4) as pool:
         inventory = pool.submit(inventory_job, spark, clean, f"{root}/report")

@@ -125,6 +125,15 @@ def test_end_to_end_outputs_equal_their_queries(spark, sample_dir, scratch):
     assert rows(markers) == rows(G.region_markers(clean, coords))
 
 
+def test_cleaning_job_reads_its_rows_from_the_written_table(spark, sample_dir, scratch):
+    root = os.path.join(scratch, "cleaning-job")
+    run, counts = J.cleaning_job(spark, read_orders(spark, f"{sample_dir}/raw_orders.parquet"), root)
+    files = run.clean.inputFiles()
+    assert files and all("/cleaning-job/clean_orders/version=" in f for f in files)
+    run.unpersist()
+    assert run.clean.count() == counts["clean_orders"]
+
+
 def test_region_tiers_read_the_orders_once(spark, tmp_path):
     orders = spark.createDataFrame([("North", 10.0), ("South", 20.0), ("East", 30.0)], "region string, revenue double")
     orders.write.parquet(f"{tmp_path}/orders")
