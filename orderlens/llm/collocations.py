@@ -2,14 +2,15 @@
 
 ``frequent_phrases`` mines by Toivonen's method.  Single words are counted over all texts.
 A sample proposes longer phrases that look frequent, with a threshold low enough to miss
-few.  A full pass then counts, exactly, the proposed phrases and their negative border:
-those that are not proposed although all shorter phrases in them are.  If some of the
-border turn out frequent, longer phrases around them may be as well.  A further pass counts
-these, and at once all still longer ones that they could be part of, so nothing is left
-after it.  Every frequent phrase is therefore counted over all texts, whatever the sample held.
+few.  Not proposed, although all shorter phrases in them are, is the negative border, mostly
+rare pairs of frequent words.  A full pass sums it up by 32 bits of each phrase's hash; a sum
+is never less than the number of any one phrase in it.  The last pass counts, exactly, what
+is proposed, what of the border has a sum that is high enough, and all longer phrases that
+these could be part of.  Every frequent phrase is therefore counted over all texts, whatever
+the sample held, and the many rare ones cost about two bytes each on their way.
 
 What is proposed goes to the tasks as a bit for the hash of each phrase, in a table of
-fixed size.  Two phrases on one bit only cause phrases to be counted in vain.
+fixed size, and so do the high sums.  Two phrases on one bit only cause phrases to be counted in vain.
 
 ``collocations`` scores the frequent phrases and leaves out those that only occur inside
 longer ones.
@@ -27,9 +28,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.llm import block_counts
 from orderlens.llm.block_counts import mix, word_hashes
 from orderlens.llm.tasks import map_batches
 from orderlens.llm.words import slices
@@ -43,6 +46,8 @@ SAMPLE, EASED = 0.1, 0.4
 BITS = 1 << 26
 #: Spark's built-in functions build such tables in parts of this many bits.
 _PART_BITS = 1 << 15
+#: Of a hash in the negative border, the upper half is summed up, and its first bits are the place in a table.
+_HALF, _BORDER_SHIFT = np.uint64(32), np.uint64(64 - (BITS.bit_length() - 1))
 
 _CUTS = r"[.,;:!?\n-\r]"
 _NOTHING, _BLANK, _LINE = (pa.scalar(x, pa.large_string()) for x in ("", " ", "\n"))
@@ -73,17 +78,10 @@ def _hashes_of(phrases: pa.Array) -> np.ndarray:
     return hashes
 
 
-def _places(counted: DataFrame) -> np.ndarray:
-    """A table with the bits of all phrases; its size is fixed, so that it can pass the driver."""
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bits = (_hashes_of(batch.column(0)) & np.uint64(BITS - 1)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(bits)], names=["bit"])
-
+def _table(found: DataFrame) -> np.ndarray:
+    """A table with each ``bit`` of ``found`` set; its size is fixed, so that it can pass the driver."""
     # Spark numbers bits from 1.
     bit = F.col("bit") + 1
-    found = map_batches(counted.where(F.col("phrase") != "").select("phrase"), places, "bit long")
     parts = found.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     table = np.zeros(BITS // 8, np.uint8)
     for part, bits in parts.toLocalIterator():
@@ -92,64 +90,124 @@ def _places(counted: DataFrame) -> np.ndarray:
     return table
 
 
+def _places(counted: DataFrame) -> np.ndarray:
+    """A table with the bits of all phrases."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = (_hashes_of(batch.column(0)) & np.uint64(BITS - 1)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(bits)], names=["bit"])
+
+    return _table(map_batches(counted.where(F.col("phrase") != "").select("phrase"), places, "bit long"))
+
+
 def _has(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether the bit of each hash is set."""
     places = hashes & np.uint64(BITS - 1)
     return (table[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def count_phrases(texts: pa.Array, known: np.ndarray | None, before: np.ndarray | None, longest: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Phrases and their numbers in some texts: all whose two parts short of one word are known.
+def _longer(hashes: np.ndarray, single: np.ndarray, length: int) -> np.ndarray:
+    """The hashes of the ``length`` words from each on, from those of one word less."""
+    whole = len(single) - length + 1
+    return np.append(mix(hashes[:whole], single[length - 1 :]), hashes[whole:])
+
+
+def border_hashes(texts: pa.Array, lang: str, known: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """A hash for each occurrence of a phrase that is not known although its two parts short of one word are."""
+    codes, left, words = _words(texts)
+    single = hashes = word_hashes(words)[codes]
+    proposed = _has(known, hashes)
+    for length in range(2, longest + 1):
+        places = np.flatnonzero(proposed[:-1] & proposed[1:] & (left[:-1] >= length))
+        if not len(places):
+            return
+        hashes = _longer(hashes, single, length)
+        proposed = _has(known, hashes)
+        yield mix(hashes[places[~proposed[places]]], word_hashes(pa.array([lang])))
+
+
+def count_phrases(texts: pa.Array, lang: str, known: np.ndarray | None, border: np.ndarray | None, longest: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Phrases that may be frequent and their numbers in some texts of a language.
 
-    ``before`` is the table of an earlier pass, whose phrases are left out.  After such a
-    pass, what is counted now may be part of longer phrases too.  If ``before`` is empty,
-    only known parts count.  Without such a table, single words are counted, and their sum
-    under the empty phrase.
+    ``border`` has the high sums of the phrases that ``border_hashes`` finds.  Phrases around
+    one of these have no sum of their own, and are counted if their parts are.  Without
+    tables, single words are counted, and their sum under the empty phrase.
     """
     codes, left, words = _words(texts)
-    if before is None:
+    if known is None:
         yield pa.array([""], pa.large_string()), np.array([len(codes)])
         yield words, np.bincount(codes, minlength=len(words))
         return
     single = hashes = word_hashes(words)[codes]
-    further = bool(before.any())
-    added = np.zeros(len(codes), bool)
+    proposed = _has(known, hashes)
+    counted = np.zeros(len(codes), bool)
     for length in range(2, longest + 1):
-        # Both parts are known where one starts and where the next word starts.
-        proposed = _has(known, hashes) | added
-        places = np.flatnonzero(proposed[:-1] & proposed[1:] & (left[:-1] >= length))
+        # Both parts count where one starts and where the next word starts.
+        part = proposed | counted
+        places = np.flatnonzero(part[:-1] & part[1:] & (left[:-1] >= length))
         if not len(places):
             return
-        counted = _has(before, hashes)
-        new = places[~(counted[places] & counted[places + 1])]
-        added = np.zeros(len(codes), bool)
-        added[new] = further
-        if len(new):
-            ids = codes[new].astype(np.int64)
+        summed = proposed[places] & proposed[places + 1]
+        hashes = _longer(hashes, single, length)
+        proposed = _has(known, hashes)
+        high = _has(border, mix(hashes[places], word_hashes(pa.array([lang]))) >> _BORDER_SHIFT)
+        places = places[proposed[places] | ~summed | high]
+        counted = np.zeros(len(codes), bool)
+        counted[places] = True
+        if len(places):
+            ids = codes[places].astype(np.int64)
             for i in range(1, length):
-                ids = pa.array(ids * len(words) + codes[new + i]).dictionary_encode().indices.to_numpy().astype(np.int64)
+                ids = pa.array(ids * len(words) + codes[places + i]).dictionary_encode().indices.to_numpy().astype(np.int64)
             counts = np.bincount(ids)
             place = np.empty(len(counts), np.int64)
-            place[ids] = new
+            place[ids] = places
             yield pc.binary_join_element_wise(*(words.take(pa.array(codes[place + i])) for i in range(length)), _BLANK), counts
-        whole = len(codes) - length + 1
-        hashes = np.append(mix(hashes[:whole], single[length - 1 :]), hashes[whole:])
 
 
-def _counts(docs: DataFrame, known: np.ndarray | None, before: np.ndarray | None, longest: int, least: float) -> DataFrame:
-    """How often each phrase occurs in each language, if ``least`` or more; see ``count_phrases``."""
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[str, pa.Array]]]:
+    """Some texts at a time, by language."""
+    for batch in (part for whole in batches for part in slices(whole, 1)):
+        yield [(lang.as_py(), batch.filter(pc.equal(batch.column(0), lang)).column(1)) for lang in pc.unique(batch.column(0))]
+
+
+def _sent(docs: DataFrame, *tables: np.ndarray | None) -> Broadcast:
     # Few bits are set, so the tables get small on their way.
-    packed = [None if table is None else zstandard.compress(table.tobytes()) for table in (known, before)]
-    sent = docs.sparkSession.sparkContext.broadcast(packed)
+    return docs.sparkSession.sparkContext.broadcast([None if table is None else zstandard.compress(table.tobytes()) for table in tables])
+
+
+def _received(sent: Broadcast) -> list[np.ndarray | None]:
+    return [None if table is None else np.frombuffer(zstandard.decompress(table), np.uint8) for table in sent.value]
+
+
+def _border(docs: DataFrame, known: np.ndarray, longest: int, least: float, ranges: int) -> np.ndarray:
+    """A table with the sums of ``least`` or more over the negative border."""
+    sent = _sent(docs, known)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (table,) = _received(sent)
+        for texts in _by_language(batches):
+            found = [hashes >> _HALF for lang, own in texts for hashes in border_hashes(own, lang, table, longest)]
+            keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]).astype(np.uint32), return_counts=True)
+            yield from block_counts.ask(0, keys.astype(np.uint64) << _HALF, counts, ranges).to_batches()
+
+    def high(rows: pa.Table) -> pa.Table:
+        found = [keys[totals[:, 0] >= least] for keys, totals in zip(*block_counts.summed(rows), strict=True)]
+        return pa.table({"bit": np.unique(np.concatenate(found) >> _BORDER_SHIFT).astype(np.int64)})
+
+    return _table(map_batches(docs, ask, block_counts.ASKED).groupBy("range").applyInArrow(high, "bit long"))
+
+
+def _counts(docs: DataFrame, known: np.ndarray | None, border: np.ndarray | None, longest: int, least: float) -> DataFrame:
+    """How often each phrase occurs in each language, if ``least`` or more; see ``count_phrases``."""
+    sent = _sent(docs, known, border)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = [None if table is None else np.frombuffer(zstandard.decompress(table), np.uint8) for table in sent.value]
-        for batch in (part for whole in batches for part in slices(whole, 1)):
-            for lang in pc.unique(batch.column(0)):
-                own = batch.filter(pc.equal(batch.column(0), lang))
-                for phrases, counts in count_phrases(own.column(1), *tables, longest):
-                    entries = pc.binary_join_element_wise(lang.cast(pa.large_string()), phrases, _LINE).cast(pa.string())
-                    yield from pa.table({"entry": entries, "n": counts}).filter(pa.array(counts > 0)).to_batches(100_000)
+        tables = _received(sent)
+        for lang, own in (x for texts in _by_language(batches) for x in texts):
+            for phrases, counts in count_phrases(own, lang, *tables, longest):
+                entries = pc.binary_join_element_wise(pa.scalar(lang, pa.large_string()), phrases, _LINE).cast(pa.string())
+                yield from pa.table({"entry": entries, "n": counts}).filter(pa.array(counts > 0)).to_batches(100_000)
 
     counts = map_batches(docs, count, "entry string, n long")
     # Few phrases repeat within a task, so summing before the shuffle would only cost time.
@@ -160,13 +218,9 @@ def _counts(docs: DataFrame, known: np.ndarray | None, before: np.ndarray | None
     )
 
 
-def _closed(docs: DataFrame, least: float, longest: int, known: np.ndarray) -> DataFrame:
+def _closed(docs: DataFrame, least: float, longest: int, known: np.ndarray, ranges: int) -> DataFrame:
     """All phrases of two or more words that occur ``least`` times, whatever of them is known."""
-    found = _counts(docs, known, np.zeros_like(known), longest, least)
-    grown = known | _places(found)
-    if (grown == known).all():
-        return found
-    return found.unionByName(_counts(docs, grown, known, longest, least))
+    return _counts(docs, known, _border(docs, known, longest, least, ranges), longest, least)
 
 
 def frequent_phrases(
@@ -184,8 +238,9 @@ def frequent_phrases(
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     words = _counts(texts, None, None, longest, least)
     single = _places(words)
-    sampled = _closed(texts.sample(sample, seed=7), max(2.0, EASED * sample * least), longest, single)
-    return words.unionByName(_closed(texts, least, longest, single | _places(sampled)))
+    ranges = block_counts.blocks_for(texts, "text")
+    sampled = _closed(texts.sample(sample, seed=7), max(2.0, EASED * sample * least), longest, single, ranges)
+    return words.unionByName(_closed(texts, least, longest, single | _places(sampled), ranges))
 
 
 def collocations(phrases: DataFrame, top: int = 2000) -> DataFrame:

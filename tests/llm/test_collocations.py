@@ -65,6 +65,17 @@ def test_counts_are_exact_whatever_the_sample_held(docs, sample):
     assert {(r.lang, r.phrase): r.n for r in found} == expected
 
 
+def test_rare_pairs_of_frequent_words_are_not_sent_as_rows(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(collocations, "map_batches", lambda *args, f=collocations.map_batches: made.append(f(*args)) or made[-1])
+    draw = random.Random(5)
+    rows = [(" ".join(f"w{draw.randrange(500)}" for _ in range(100)) + " the end", "en") for _ in range(1000)]
+    docs = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    found = {r.phrase for r in collocations.frequent_phrases(docs, least=100).collect()}
+    assert found == {"", "the", "end", "the end"} | {f"w{i}" for i in range(500)} & found and len(found) > 400
+    assert max(rows.count() for rows in made) < 10_000
+
+
 def test_scores_match_a_plain_version(docs):
     phrases = collocations.frequent_phrases(docs, least=20)
     for top in (5, 2000):
