@@ -39,8 +39,14 @@ def mix(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def word_hashes(words: pa.Array) -> np.ndarray:
     """A hash of each word."""
-    distinct = words.cast(pa.large_binary()).to_pylist()
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    if not len(words):
+        return np.zeros(0, np.uint64)
+    # Cutting the words out of their buffer takes a fraction of the time of to_pylist().
+    words = words.cast(pa.large_binary())
+    _, ends, text = words.buffers()
+    ends = np.frombuffer(ends, np.int64)[words.offset : words.offset + len(words) + 1].tolist()
+    cut = map(text.to_pybytes().__getitem__, map(slice, ends, ends[1:]))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, cut), np.uint64, len(words))
 
 
 def blocks_for(docs: DataFrame, text: str) -> int:

@@ -20,6 +20,8 @@ chance of about ``n * n / 2**65``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,11 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.llm import block_counts as bc
-from orderlens.llm.tasks import ship_package
-from orderlens.llm.words import word_codes
+from orderlens.llm.tasks import release_memory, ship_package
+from orderlens.llm.words import slices, word_codes
 
 WINDOW_WORDS = 35
 PAIR_ROUNDS = 2
+#: A task works on so much text of its block at a time, which bounds its memory.
+PART_BYTES = 2_000_000
 
 _TWICE = np.uint64(0x5851F42D4C957F2D)
 
@@ -105,6 +109,12 @@ def candidates(possible: np.ndarray, at: np.ndarray, once: np.ndarray, window: i
     return possible & (np.cumsum(ruled_out)[:n] == 0)
 
 
+def _merged(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys of all parts of a block, and whether each occurs once (1) or more often (2)."""
+    keys, place = np.unique(np.concatenate([keys for keys, _ in counted]), return_inverse=True)
+    return keys, np.minimum(np.bincount(place, np.concatenate([counts for _, counts in counted])), 2)
+
+
 def covered(starts: np.ndarray, words: int, window: int) -> np.ndarray:
     """Whether each of ``words`` lies in one of the passages that begin at ``starts``."""
     begun = np.bincount(starts, minlength=words + 1) - np.bincount(starts + window, minlength=words + 1)
@@ -128,42 +138,45 @@ def remove_repeats(
     dealt = kept.withColumn("__block", bc.block_of(F.col(key), F.col(text), blocks))
     column = [name.lower() for name in kept.columns].index(text.lower())
 
-    def read(table: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
-        codes, starts, distinct = word_codes(pa.concat_arrays(table.column(column).chunks))
-        return codes, starts, distinct, bc.word_hashes(distinct)[codes]
+    def parts(table: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray, pa.Array, np.ndarray]]:
+        """Some rows at a time, with the codes, starts, distinct words and hashes of their texts."""
+        for part in slices(table, column, PART_BYTES):
+            codes, starts, distinct = word_codes(pa.concat_arrays(part.column(column).chunks))
+            yield part, codes, starts, distinct, bc.word_hashes(distinct)[codes]
+        release_memory()
 
     def ask_names(table: pa.Table) -> pa.Table:
-        _, starts, _, words = read(table)
-        found, counts = np.unique(names(words, starts)[0], return_counts=True)
-        return bc.ask(table["__block"][0].as_py(), found, np.minimum(counts, 2), blocks)
+        found = [np.unique(names(words, starts)[0], return_counts=True) for _, _, starts, _, words in parts(table)]
+        return bc.ask(table["__block"][0].as_py(), *_merged(found), blocks)
 
     def ask_passages(table: pa.Table, answers: pa.Table) -> pa.Table:
-        _, starts, _, words = read(table)
-        found, at = names(words, starts)
-        _, place = np.unique(found, return_inverse=True)
-        once = bc.read_answers(answers)[place, 0] < 2 if len(found) else np.zeros(0, bool)
-        chosen = candidates(_possible(words, starts, window), at, once, window, edge)
-        hashes = passages(words, window)
-        found, counts = np.unique(hashes[np.flatnonzero(chosen)], return_counts=True)
-        return bc.ask(table["__block"][0].as_py(), found, np.minimum(counts, 2), blocks)
+        read = [(starts, words, *names(words, starts)) for _, _, starts, _, words in parts(table)]
+        distinct = _merged([np.unique(found, return_counts=True) for _, _, found, _ in read])[0]
+        single = bc.read_answers(answers)[:, 0] < 2
+        asked = []
+        for starts, words, found, at in read:
+            chosen = candidates(_possible(words, starts, window), at, single[np.searchsorted(distinct, found)], window, edge)
+            asked.append(np.unique(passages(words, window)[np.flatnonzero(chosen)], return_counts=True))
+        return bc.ask(table["__block"][0].as_py(), *_merged(asked), blocks)
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
-        codes, starts, distinct, words = read(table)
-        possible = _possible(words, starts, window)
-        again = np.isin(passages(words, window), bc.read_answers(answers)) & possible[: max(0, len(words) - window + 1)]
-        gone = covered(np.flatnonzero(again), len(words), window)
-        before = np.concatenate([[0], np.cumsum(~gone)])[starts]
-        left = pa.ListArray.from_arrays(pa.array(before, pa.int32()), distinct.take(pa.array(codes[~gone])))
-        n_words = np.diff(starts)
-        new = {
-            "n_words": pa.array(n_words),
-            "n_removed": pa.array(n_words - np.diff(before)),
-            "kept_text": pc.binary_join(left, pa.scalar(" ", pa.large_string())).cast(pa.string()),
-        }
-        result = table.drop_columns("__block")
-        for name, values in new.items():
-            result = result.append_column(name, values)
-        return result
+        repeated = bc.read_answers(answers)
+        results = []
+        for part, codes, starts, distinct, words in parts(table):
+            again = np.isin(passages(words, window), repeated) & _possible(words, starts, window)[: max(0, len(words) - window + 1)]
+            gone = covered(np.flatnonzero(again), len(words), window)
+            before = np.concatenate([[0], np.cumsum(~gone)])[starts]
+            left = pa.ListArray.from_arrays(pa.array(before, pa.int32()), distinct.take(pa.array(codes[~gone])))
+            n_words = np.diff(starts)
+            result = part.drop_columns("__block")
+            for name, values in {
+                "n_words": pa.array(n_words),
+                "n_removed": pa.array(n_words - np.diff(before)),
+                "kept_text": pc.binary_join(left, pa.scalar(" ", pa.large_string())).cast(pa.string()),
+            }.items():
+                result = result.append_column(name, values)
+            results.append(result)
+        return pa.concat_tables(results)
 
     by_block = dealt.groupBy("__block")
     repeated_names = bc.totals_of(by_block.applyInArrow(ask_names, bc.ASKED))

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def slices(batch: pa.RecordBatch, column: int, max_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch | pa.Table, column: int, max_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch | pa.Table]:
     """``batch`` in runs of whole rows with about ``max_bytes`` in ``column``, one row at least.
 
     The column holds texts, bytes or lists of 4-byte numbers.

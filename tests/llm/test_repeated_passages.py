@@ -44,6 +44,20 @@ def test_against_brute_force(spark, monkeypatch, block_bytes):
     assert rp.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_a_task_works_on_a_part_of_its_block_at_a_time(spark, monkeypatch):
+    whole = rp.word_codes
+
+    def bounded(texts):
+        assert len(texts) == 1 or texts.nbytes < 5000
+        return whole(texts)
+
+    monkeypatch.setattr(rp, "PART_BYTES", 2000, raising=False)
+    monkeypatch.setattr(rp, "word_codes", bounded)
+    texts = list(enumerate(made_up(random.Random(12))))
+    found = rp.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string"), window=20).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in found} == plain(texts, 20)
+
+
 def test_equal_passages_get_equal_names_inside_their_edges():
     rng = np.random.default_rng(1)
     for _ in range(300):
